@@ -86,3 +86,190 @@ def historical_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "region_shapes"),
         read_table(spark, tables_dir, "grid_specs"),
     )
+
+
+def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, n) for n in names]
+
+
+def historical_series_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly gridded history with zones keyed by region name (same names pool)."""
+    tiles, shapes, grids = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
+    return gridded_history(tiles, shapes, grids, zone_by="name")
+
+
+# Reducers of the caller-chosen variant when run without arguments.
+DEFAULT_TIME_REDUCER = "mean"
+DEFAULT_SPACE_REDUCER = "mean"
+
+
+def historical_series_custom_reducer(
+    spark: SparkSession,
+    tables_dir: str,
+    time_reducer: str = DEFAULT_TIME_REDUCER,
+    space_reducer: str = DEFAULT_SPACE_REDUCER,
+) -> DataFrame:
+    """Monthly gridded history with caller-chosen temporal and spatial reducers."""
+    tiles, shapes, grids = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
+    return gridded_history(
+        tiles, shapes, grids, time_reducer=time_reducer, space_reducer=space_reducer
+    )
+
+
+def historical_series_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly gridded history with coverage-weighted zone means."""
+    tiles, shapes, grids = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
+    return gridded_history(tiles, shapes, grids, weighted=True)
+
+
+def daily_zonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space first: mean of member cells' non-missing values per zone, variable and day."""
+    tiles, shapes, grid_specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
+    zone_cols = ["region_type", "id"]
+    regions = zoned_regions(shapes, "history")
+    cells = daily_cells(tiles)
+    grids = _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
+    members = membership_for(regions, zone_cols, grids)
+    values = zonal_reduce(cells, members, zone_cols, ["variable", "date"], "mean")
+    zones = zone_names(regions, zone_cols)
+    var_days = cells.select("grid_id", "variable", "date").distinct()
+    grid_ids = F.array(*[F.lit(g.grid_id) for g in grids])
+    frame = zones.withColumn("grid_id", F.explode(grid_ids)).join(var_days, "grid_id")
+    out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")
+    return out.select("region_type", "name", "id", "variable", "date", "value")
+
+
+def cell_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cells rolled up to calendar months per cell (sum for fluxes, else mean)."""
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    return cell_monthly(daily_cells(tiles)).select(
+        "variable", "grid_id", "cx", "cy", "date", "days", "value"
+    )
+
+
+def daily_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily file (partial downloads included) exploded to one row per cell and day."""
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    return daily_cells(tiles, nc_only=False).select(
+        "source_path", "layer", "variable", "date", "grid_id", "cx", "cy", "value"
+    )
+
+
+def missing_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per variable and cell: days carried, days missing, and whether it is always missing."""
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    cells = daily_cells(tiles)
+    agg = cells.groupBy("variable", "cx", "cy").agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("value").isNull()).alias("missing_days"),
+    )
+    return agg.select(
+        "variable", "cx", "cy", "days", "missing_days",
+        (F.col("days") == F.col("missing_days")).alias("always_missing"),
+    )
+
+
+def daily_layer_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each daily layer's name turned into a date (day offset after '=' from 1900-01-01)."""
+    from gridseries.functions.dates import layer_name_date
+
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    layers = tiles.select("source_path", "layer", "layer_name").distinct()
+    return layers.withColumn("date", layer_name_date("layer_name"))
+
+
+def daily_stack_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each variable's yearly files stack into one series: one grid, no repeated or
+    missing days."""
+    from gridseries.functions.dates import layer_name_date
+    from gridseries.functions.names import daily_variable
+
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    layers = (
+        tiles.filter(F.col("source_path").endswith(".nc"))
+        .select(
+            daily_variable("source_path").alias("variable"),
+            "source_path", "layer", "grid_id",
+            layer_name_date("layer_name").alias("date"),
+        )
+        .distinct()
+    )
+    per_var = layers.groupBy("variable").agg(
+        F.count_distinct("source_path").alias("files"),
+        F.count_distinct("grid_id").alias("grids"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    per_day = (
+        layers.filter(F.col("date").isNotNull())
+        .select("variable", "date", "source_path", "layer")
+        .distinct()
+        .groupBy("variable", "date")
+        .agg(F.count("*").alias("carriers"))
+    )
+    day_stats = per_day.groupBy("variable").agg(
+        F.count("*").alias("days"), F.count_if(F.col("carriers") > 1).alias("repeated_days")
+    )
+    out = per_var.join(day_stats, "variable", "left")
+    span = F.datediff("last_date", "first_date") + 1
+    return out.select(
+        "variable", "files", "grids", "first_date", "last_date",
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+        F.coalesce("repeated_days", F.lit(0)).cast("long").alias("repeated_days"),
+        F.coalesce(span - F.coalesce("days", F.lit(0)), F.lit(0)).cast("long").alias("missing_days"),
+    )
+
+
+def group_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each variable's daily files (sorted) with its one temporal reducer."""
+    from gridseries.functions.harmonize import gridded_reducer
+    from gridseries.functions.names import daily_variable
+
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    files = (
+        tiles.filter(F.col("source_path").endswith(".nc"))
+        .select(daily_variable("source_path").alias("variable"), "source_path")
+        .distinct()
+    )
+    return files.groupBy("variable").agg(
+        gridded_reducer(F.col("variable")).alias("reducer"),
+        F.sort_array(F.collect_list("source_path")).alias("files"),
+    )
+
+
+def daily_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily files with variable, year and reducer parsed from their names."""
+    from gridseries.functions.harmonize import gridded_reducer
+    from gridseries.functions.names import alnum_token, file_stem
+
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    files = tiles.groupBy("source_path").agg(F.count_distinct("layer").alias("layers"))
+    stem = file_stem("source_path")
+    return files.select(
+        "source_path",
+        stem.alias("stem"),
+        alnum_token(stem, 1).alias("variable"),
+        alnum_token(stem, 2).alias("year"),
+        F.col("source_path").endswith(".nc").alias("selected"),
+        gridded_reducer(alnum_token(stem, 1)).alias("reducer"),
+        "layers",
+    )
+
+
+# Rank accuracy of the approximate percentiles: error at most n / 10000 ranks.
+PERCENTILE_ACCURACY = 10000
+
+
+def approx_daily_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of daily cell values per variable and
+    calendar month (mergeable quantile sketches; no sort of the full data)."""
+    (tiles,) = _tables(spark, tables_dir, "daily_tiles")
+    cells = daily_cells(tiles).filter(F.col("value").isNotNull())
+    agg = cells.groupBy("variable", F.month("date").alias("month")).agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("value", [0.1, 0.5, 0.9], PERCENTILE_ACCURACY).alias("p"),
+    )
+    return agg.select(
+        "variable", "month", "n",
+        F.col("p")[0].alias("p10"), F.col("p")[1].alias("p50"), F.col("p")[2].alias("p90"),
+    )
