@@ -80,12 +80,23 @@ def gridded_history(
 
 
 def historical_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly gridded history per region (centre rule, zones by id)."""
-    return gridded_history(
+    """Monthly gridded history per region (centre rule, zones by id), published: one
+    ``{region_type}_historical.csv`` per region kind, and each kind appended to
+    ``historical.{region_type}`` of a store seeded from the stored series unless a key clashes.
+    """
+    from gridseries.plans.publish import HISTORY_CSV, fresh_store, publish
+
+    rows = gridded_history(
         read_table(spark, tables_dir, "daily_tiles"),
         read_table(spark, tables_dir, "region_shapes"),
         read_table(spark, tables_dir, "grid_specs"),
     )
+    store = fresh_store(spark, tables_dir, "historical-series")
+    out, outcome = publish(
+        rows, "historical", store, f"{store.root}/export", lambda k: f"{k}_historical.csv", HISTORY_CSV
+    )
+    historical_series.last_outcome = outcome
+    return out
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:

@@ -151,8 +151,14 @@ def shape_issues(region_shapes: DataFrame) -> DataFrame:
 
 
 def region_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Issues of the region layers, counted per layer, id, name and issue."""
-    issues = shape_issues(_shapes(spark, tables_dir))
+    """Issues of the region layers, counted per layer, id, name and issue. Features with a
+    blocking issue are written to a quarantine folder; the rest are usable."""
+    from gridseries.session import run_dir
+
+    shapes = _shapes(spark, tables_dir)
+    blocked = join_null_safe(shapes, usable_shapes(shapes), list(shapes.columns[:3]), "left_anti")
+    blocked.write.mode("errorifexists").parquet(run_dir(spark, "region-quarantine"))
+    issues = shape_issues(shapes)
     return issues.groupBy("region_type", "feature_id", "name", "issue").agg(
         F.count("*").alias("features")
     )

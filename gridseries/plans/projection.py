@@ -59,16 +59,23 @@ def projection_means(
 
 def projection_series(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Monthly projection means per region; counties of ``state`` (default: the layer's home
-    state, the one with most counties)."""
+    state, the one with most counties). Published as ``{region_type}.csv`` per region kind and
+    appended to ``future.{region_type}`` unless a key repeats or is already stored."""
+    from gridseries.plans.publish import PROJECTION_CSV, fresh_store, publish
+
     shapes = read_table(spark, tables_dir, "region_shapes")
     if state is None:
         state = home_state(shapes)
-    return projection_means(
+    rows = projection_means(
         read_table(spark, tables_dir, "model_tiles"),
         shapes,
         read_table(spark, tables_dir, "grid_specs"),
         state,
     )
+    store = fresh_store(spark, tables_dir, "projection-series")
+    out, outcome = publish(rows, "future", store, f"{store.root}/export", lambda k: f"{k}.csv", PROJECTION_CSV)
+    projection_series.last_outcome = outcome
+    return out
 
 
 def model_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,25 @@ def publish(
         except ValueError as e:
             outcome[kind] = f"rejected: {e}"
     return rows, outcome
+
+
+def append_by_kind(rows: DataFrame, schema: str, store: SeriesStore) -> dict[str, str]:
+    """Append each region kind's rows to ``schema.{region_type}``; a kind whose rows clash
+    with a unique key is rejected whole and writes nothing."""
+    kinds = sorted(r[0] for r in rows.select("region_type").distinct().collect() if r[0] is not None)
+    outcome: dict[str, str] = {}
+    for kind in kinds:
+        table = "tribes" if kind == "tribe" else kind
+        try:
+            store.append(schema, table, rows.filter(F.col("region_type") == kind))
+            outcome[kind] = "appended"
+        except (KeyClash, ValueError) as e:
+            outcome[kind] = f"rejected: {e}"
+    return outcome
+
+
+def write_partitioned_csv(rows: DataFrame, path: str, name_col: str, columns: list[str]) -> None:
+    """One header CSV dataset per value of ``name_col`` (folders ``{name_col}=<value>``)."""
+    rows.select(*columns, name_col).write.mode("errorifexists").option("header", True).option(
+        "dateFormat", "yyyy-MM-dd"
+    ).partitionBy(name_col).csv(path)

@@ -189,14 +189,22 @@ def _state_and_tables(spark, tables_dir, state):
 
 
 def satellite_extract(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    """Coverage-weighted regional means of every product and region kind, in raw units."""
+    """Coverage-weighted regional means of every product and region kind, in raw units,
+    written as one ``{region_type}_{product}.csv`` dataset per pair (date, id, name,
+    variable, value)."""
+    from gridseries.plans.publish import write_partitioned_csv
+    from gridseries.session import run_dir
+
     shapes, state = _state_and_tables(spark, tables_dir, state)
     means = extract_means(
         read_table(spark, tables_dir, "scene_pixels"), shapes, read_table(spark, tables_dir, "grid_specs"), state
     )
-    return means.select(
+    rows = cut_lineage(means.select(
         "region_type", "product", scene_date_text("ts").alias("date"), "id", "name", "variable", "value"
-    )
+    ))
+    named = rows.withColumn("out_name", F.concat("region_type", F.lit("_"), "product", F.lit(".csv")))
+    write_partitioned_csv(named, run_dir(spark, "satellite-extract"), "out_name", ["date", "id", "name", "variable", "value"])
+    return rows
 
 
 def harmonize(rows: DataFrame) -> DataFrame:

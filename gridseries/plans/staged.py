@@ -65,8 +65,24 @@ def monthly_from_staged(rows: DataFrame) -> DataFrame:
 
 
 def satellite_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged regional means to monthly series in physical units, routed by region kind."""
-    return monthly_from_staged(_staged(spark, tables_dir))
+    """Staged regional means to monthly series in physical units, routed by region kind.
+
+    Also writes the merged ``{loc}_mcd13.csv`` files and appends each region kind to
+    ``historical.{region_type}`` of a store seeded from the stored series, rejecting a kind
+    whose keys clash.
+    """
+    from gridseries.plans.publish import append_by_kind, fresh_store, write_partitioned_csv
+    from gridseries.session import cut_lineage
+
+    staged_rows = _staged(spark, tables_dir)
+    rows = cut_lineage(monthly_from_staged(staged_rows))
+    store = fresh_store(spark, tables_dir, "satellite-monthly")
+    write_partitioned_csv(
+        merged_sensor_rows(staged_rows), f"{store.root}/merged", "file_name",
+        ["date", "id", "name", "variable", "value"],
+    )
+    satellite_monthly.last_outcome = append_by_kind(rows, "historical", store)
+    return rows
 
 
 def merged_sensor_rows(rows: DataFrame) -> DataFrame:
@@ -81,8 +97,14 @@ def merged_sensor_rows(rows: DataFrame) -> DataFrame:
 
 
 def sensor_merge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two vegetation-index sensors' rows combined per region kind (union all)."""
-    return merged_sensor_rows(_staged(spark, tables_dir))
+    """The two vegetation-index sensors' rows combined per region kind (union all), written
+    as one merged CSV dataset per region kind."""
+    from gridseries.plans.publish import write_partitioned_csv
+    from gridseries.session import run_dir
+
+    rows = merged_sensor_rows(_staged(spark, tables_dir))
+    write_partitioned_csv(rows, run_dir(spark, "merged-sensors"), "file_name", ["loc", "date", "id", "name", "variable", "value"])
+    return rows
 
 
 def sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +190,13 @@ def extract_issues(rows: DataFrame) -> DataFrame:
 
 def extract_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issues of staged rows per file: unknown files, missing ids or values, bad dates,
-    exact repeats."""
-    return extract_issues(_staged(spark, tables_dir))
+    exact repeats. Rows of unknown files and with unreadable dates are written to a
+    quarantine folder."""
+    from gridseries.session import run_dir
+
+    rows = _staged(spark, tables_dir)
+    quarantined_rows(rows).write.mode("errorifexists").parquet(run_dir(spark, "extract-quarantine"))
+    return extract_issues(rows)
 
 
 def quarantined_rows(rows: DataFrame) -> DataFrame:
