@@ -1,31 +1,50 @@
-"""Exact de-duplication that avoids shuffling wide rows when copies are rare."""
+"""Exact de-duplication of rows whose copies share a key, without shuffling the rows.
+
+For a file scan, the repeated keys are found from the key columns alone (the scan prunes to
+them), and for each repeated key the position of one copy (file path and row index, from
+the scan's hidden ``_metadata`` column) is chosen. The wide rows then pass through a single
+scan that keeps a row when its key is not repeated or when it is the chosen copy: no row is
+shuffled, and the broadcast holds one entry per repeated key, counted before it is sent.
+When the input is not a file scan, or when too many keys repeat to broadcast, the rows are
+de-duplicated by an ordinary shuffle on the key.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of repeated keys that is broadcast to the scan; beyond it the rows are
-# de-duplicated by an ordinary shuffle on the key.
+# Largest number of repeated keys that is broadcast to the scan.
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def drop_copies(df: DataFrame, key_cols: list[str], exact: bool = False) -> DataFrame:
-    """Keep one row of every group of copies.
+def _position(df: DataFrame):
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index").schema
+    except AnalysisException:
+        return None
+    return F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+
 
-    ``key_cols`` must identify copies: rows equal in them are equal everywhere (or, with
-    ``exact=True``, the key is only used to find candidates and whole rows are compared).
-    The repeated keys are found from the key columns alone, which the scan prunes to, so the
-    wide payload (tile arrays, pixel rows) is shuffled only for the repeated rows. When the
-    repeated keys are too many to broadcast, the whole frame is de-duplicated by a shuffle.
-    """
-    repeated = df.groupBy(*key_cols).count().filter(F.col("count") > 1).drop("count")
+def drop_copies(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Keep one row of every group of rows equal in ``key_cols`` (which must identify copies:
+    rows equal in the key are equal everywhere)."""
+    pos = _position(df)
+    if pos is None:
+        return df.dropDuplicates(key_cols)
+    repeated = (
+        df.select(*key_cols, pos.alias("pos"))
+        .groupBy(*key_cols)
+        .agg(F.count("*").alias("n"), F.min("pos").alias("keep"))
+        .filter(F.col("n") > 1)
+        .drop("n")
+    )
     n_repeated = repeated.count()
-    dedupe_cols = df.columns if exact else key_cols
     if n_repeated == 0:
         return df
     if n_repeated > BROADCAST_KEY_LIMIT:
-        return df.dropDuplicates(dedupe_cols)
-    singles = df.join(F.broadcast(repeated), key_cols, "left_anti")
-    copies = df.join(F.broadcast(repeated), key_cols, "left_semi").dropDuplicates(dedupe_cols)
-    return singles.unionByName(copies)
+        return df.dropDuplicates(key_cols)
+    flagged = df.withColumn("__pos", pos).join(F.broadcast(repeated), key_cols, "left")
+    kept = flagged.filter(F.col("keep").isNull() | (F.col("__pos") == F.col("keep")))
+    return kept.drop("__pos", "keep")
