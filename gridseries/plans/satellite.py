@@ -269,3 +269,30 @@ def approx_scene_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("n"),
         F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the masking and summary jobs return.
+MASKED_SCENE_PIXELS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM scene_pixels),
+k AS (
+  SELECT *, CASE WHEN product IN ('mod16', 'mod17') THEN coalesce((qa & 25) = 0, false)
+                 WHEN product IN ('mod13', 'myd13') THEN coalesce((qa & 3) = 0, false)
+                 ELSE true END AS kept
+  FROM p
+  WHERE CASE WHEN product = 'mod16' THEN band IN ('ET', 'PET') WHEN product = 'mod17' THEN band = 'Gpp'
+             WHEN product IN ('mod13', 'myd13') THEN band IN ('NDVI', 'EVI') ELSE true END
+)
+SELECT product, scene_id, ts, cx, cy, band, kept, CASE WHEN kept THEN value END AS value FROM k
+"""
+
+QA_MASK_SUMMARY_SQL = """
+WITH px AS (SELECT product, scene_id, ts, cx, cy, max(qa) AS qa FROM scene_pixels GROUP BY ALL)
+SELECT product, scene_id, ts, count(*) AS pixels,
+       count(*) FILTER (WHERE CASE WHEN product IN ('mod16', 'mod17') THEN coalesce((qa & 25) = 0, false)
+                                   WHEN product IN ('mod13', 'myd13') THEN coalesce((qa & 3) = 0, false) ELSE true END) AS kept_pixels,
+       count(*) FILTER (WHERE (product IN ('mod16', 'mod17') AND (qa & 1) <> 0)
+                           OR (product IN ('mod13', 'myd13') AND (qa & 3) <> 0)) AS bad_quality,
+       count(*) FILTER (WHERE product IN ('mod16', 'mod17') AND ((qa >> 3) & 3) <> 0) AS cloudy,
+       count(*) FILTER (WHERE product IN ('mod16', 'mod17', 'mod13', 'myd13') AND qa IS NULL) AS null_qa
+FROM px GROUP BY product, scene_id, ts
+"""

@@ -202,3 +202,77 @@ def extract_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_rows(rows: DataFrame) -> DataFrame:
     """Rows held back from the monthly load: unknown files and unreadable dates."""
     return rows.filter(~known_file() | ~F.coalesce(readable_date(), F.lit(False)))
+
+
+# Reference SQL (DuckDB dialect) stating what the staged-row jobs return. NaN is detected by
+# its text form, which DuckDB evaluates reliably inside CASE expressions.
+_HARMONIZED_CTE = r"""
+r AS (
+  SELECT CASE WHEN split_part(file_name, '_', 1) = 'tribe' THEN 'tribes' ELSE split_part(file_name, '_', 1) END AS region_type,
+         regexp_split_to_array(regexp_replace(file_name, '\.csv$', ''), '[^A-Za-z0-9]+')[2] AS product0,
+         CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$') THEN try_cast(substr(date, 1, 10) AS DATE) END AS date,
+         id, name, file_name,
+         lower(CASE variable WHEN 'mean' THEN 'gpp' WHEN 'ET' THEN 'et_m16' WHEN 'PET' THEN 'pet_m16' ELSE variable END) AS variable,
+         CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS v0
+  FROM extract_rows WHERE file_name NOT LIKE '%preprocess%'
+), h AS (
+  SELECT region_type, CASE WHEN product0 IN ('mod13', 'myd13') THEN 'mcd13' ELSE product0 END AS product,
+         date, id, name, variable, file_name,
+         v0 * CASE WHEN variable IN ('ndvi', 'evi', 'gpp') OR variable LIKE '%npp%' THEN 0.0001::DOUBLE
+                   WHEN variable IN ('et_m16', 'pet_m16') THEN 0.1::DOUBLE ELSE 1.0::DOUBLE END AS value
+  FROM r WHERE variable IS NOT NULL AND date IS NOT NULL AND variable <> 'ltr' AND date < DATE '2021-01-01'
+)"""
+
+HARMONIZE_EXTRACTS_SQL = f"""
+WITH {_HARMONIZED_CTE}
+SELECT region_type, product, date, id, name, variable, value FROM h
+"""
+
+SATELLITE_MONTHLY_SQL = f"""
+WITH {_HARMONIZED_CTE}
+SELECT region_type, name, id, variable, CAST(date_trunc('month', date) AS DATE) AS date,
+       CASE WHEN variable IN ('afg', 'bgr', 'evi', 'ltr', 'ndvi', 'pfg', 'shr', 'tre') THEN avg(value)
+            ELSE coalesce(sum(value), 0.0) END AS value
+FROM h WHERE regexp_matches(file_name, '^[A-Za-z0-9]+_[A-Za-z0-9]+\\.csv$')
+GROUP BY region_type, name, id, variable, date_trunc('month', date)
+"""
+
+SENSOR_MERGE_FILES_SQL = r"""
+SELECT split_part(file_name, '_', 1) || '_mcd13.csv' AS file_name, split_part(file_name, '_', 1) AS loc,
+       date, id, name, variable, value
+FROM extract_rows WHERE regexp_matches(file_name, '^[^_]+_(mod13|myd13)\.csv$')
+"""
+
+SENSOR_AGREEMENT_SQL = r"""
+WITH r AS (
+  SELECT split_part(file_name, '_', 1) AS loc, id, name, lower(variable) AS variable,
+         CAST(date_trunc('month', CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
+                                       THEN try_cast(substr(date, 1, 10) AS DATE) END) AS DATE) AS date,
+         regexp_split_to_array(regexp_replace(file_name, '\.csv$', ''), '[^A-Za-z0-9]+')[2] AS sensor,
+         CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END * 0.0001::DOUBLE AS v
+  FROM extract_rows
+  WHERE regexp_matches(file_name, '^[^_]+_(mod13|myd13)\.csv$') AND variable IN ('NDVI', 'EVI')
+), a AS (
+  SELECT loc, id, name, variable, date, avg(CASE WHEN sensor = 'mod13' THEN v END) AS terra,
+         avg(CASE WHEN sensor = 'myd13' THEN v END) AS aqua
+  FROM r GROUP BY ALL
+)
+SELECT loc, id, name, variable, date, terra, aqua, terra - aqua AS difference
+FROM a WHERE terra IS NOT NULL AND aqua IS NOT NULL
+"""
+
+STAGED_FILE_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT file_name, count(*) AS rows,
+         regexp_split_to_array(regexp_replace(file_name, '\.csv$', ''), '[^A-Za-z0-9]+') AS t
+  FROM extract_rows GROUP BY file_name
+), g AS (
+  SELECT file_name, rows, t[1] AS loc, t[2] AS product,
+         CASE WHEN split_part(file_name, '_', 1) = 'tribe' THEN 'tribes' ELSE split_part(file_name, '_', 1) END AS target_table,
+         CASE WHEN file_name LIKE '%preprocess%' THEN 'skip' WHEN t[2] IN ('mod13', 'myd13') THEN 'merge' ELSE 'load' END AS role
+  FROM f
+)
+SELECT file_name, loc, product, target_table, role,
+       CASE WHEN role = 'merge' THEN loc || '_mcd13.csv' ELSE file_name END AS merged_name, rows
+FROM g
+"""
