@@ -23,6 +23,19 @@ from gridseries.session import read_table
 from gridseries.sources.tiles import daily_cells
 
 
+def _layer_dates(daily_tiles: DataFrame) -> DataFrame:
+    """grid_id, variable and date of every layer of the '.nc' files, from tile headers."""
+    from gridseries.functions.dates import layer_name_date
+    from gridseries.functions.names import daily_variable
+
+    nc = daily_tiles.filter(F.col("source_path").endswith(".nc"))
+    return nc.select(
+        "grid_id",
+        daily_variable("source_path").alias("variable"),
+        layer_name_date("layer_name").alias("date"),
+    )
+
+
 def _grids_of(cells_source: DataFrame, grid_specs: DataFrame):
     """Grids that the tiles use; a few ids through the driver."""
     ids = [r[0] for r in cells_source.select("grid_id").distinct().collect()]
@@ -70,7 +83,11 @@ def gridded_history(
     zones = zone_names(regions, zone_cols) if zone_by == "id" else regions.select(*zone_cols).distinct()
     # Every zone pairs with every (variable, month) found in the files of its grid. The grid
     # id is the join key, so this is an equi-join of the zone list with the month list.
-    var_months = months.select("grid_id", "variable", "date").distinct()
+    # Taken from the tile headers (no cell arrays read, no copies to remove): a month is
+    # present when some layer of a '.nc' file falls in it.
+    var_months = _layer_dates(daily_tiles).select(
+        "grid_id", "variable", F.trunc("date", "month").alias("date")
+    ).distinct()
     grid_ids = F.array(*[F.lit(g.grid_id) for g in grids])
     frame = zones.withColumn("grid_id", F.explode(grid_ids)).join(var_months, "grid_id")
     out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")
@@ -143,7 +160,7 @@ def daily_zonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = membership_for(regions, zone_cols, grids)
     values = zonal_reduce(cells, members, zone_cols, ["variable", "date"], "mean")
     zones = zone_names(regions, zone_cols)
-    var_days = cells.select("grid_id", "variable", "date").distinct()
+    var_days = _layer_dates(tiles).select("grid_id", "variable", "date").distinct()
     grid_ids = F.array(*[F.lit(g.grid_id) for g in grids])
     frame = zones.withColumn("grid_id", F.explode(grid_ids)).join(var_days, "grid_id")
     out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")
