@@ -271,7 +271,7 @@ def approx_scene_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the masking and summary jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the masking and summary jobs return.
 MASKED_SCENE_PIXELS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM scene_pixels),
 k AS (

@@ -204,7 +204,7 @@ def quarantined_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(~known_file() | ~F.coalesce(readable_date(), F.lit(False)))
 
 
-# Reference SQL (DuckDB dialect) stating what the staged-row jobs return. NaN is detected by
+# Expected-result SQL (DuckDB dialect) stating what the staged-row jobs return. NaN is detected by
 # its text form, which DuckDB evaluates reliably inside CASE expressions.
 _HARMONIZED_CTE = r"""
 r AS (

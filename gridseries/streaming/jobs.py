@@ -9,7 +9,7 @@ from gridseries.functions.dates import layer_name_date, month_start
 from gridseries.functions.harmonize import GRIDDED_SUM_VARIABLES, satellite_is_mean
 from gridseries.functions.names import daily_variable
 from gridseries.operators.store import SeriesStore
-from gridseries.plans.loads import accepted_lines, judge_batches, parse_batches
+from gridseries.plans.loads import accepted_lines, assess_batches, parse_batches
 from gridseries.plans.staged import harmonized_rows, product_file_pattern
 from gridseries.session import read_table, run_dir
 from gridseries.sources.tiles import explode_cells
@@ -119,8 +119,8 @@ def streaming_satellite_monthly(spark: SparkSession, tables_dir: str, out_dir: s
 def streaming_guarded_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delivered series files appended as they arrive, each accepted or rejected whole.
 
-    Lines stream into a staging folder; when the stream has caught up, the files not judged
-    yet are judged in batch_id order against the store, accepted files are appended, and
+    Lines stream into a staging folder; when the stream has caught up, the files not assessed
+    yet are assessed in batch_id order against the store, accepted files are appended, and
     only then is the outcome recorded, so a restart never appends a file twice (an appended
     but unrecorded file would now clash with the store and be rejected).
     """
@@ -140,7 +140,7 @@ def streaming_guarded_append(spark: SparkSession, tables_dir: str, out_dir: str
     stored = store.read_all()
     out = None
     for schema in ("future", "historical"):
-        verdicts = judge_batches(parsed, stored, schema).cache()
+        verdicts = assess_batches(parsed, stored, schema).cache()
         rows = accepted_lines(parsed, verdicts, schema)
         for t in sorted(r[0] for r in rows.select("table_name").distinct().collect()):
             store.append(schema, t, rows.filter(F.col("table_name") == t))
