@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all machines of the cluster share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gridseries.session import run_dir
+
+
+def stash(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    This cuts the lineage: a lost executor costs its running tasks, never the steps before.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
