@@ -11,16 +11,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, series stores and exports made by the jobs live below it, so that a lost
-    executor never takes state with it. The folder must be on shared storage.
+    executor never takes state with it. Without that setting, a folder in the warehouse is
+    used, which all machines share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
-        )
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_gridseries").rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
