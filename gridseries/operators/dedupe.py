@@ -1,12 +1,10 @@
-"""Exact de-duplication of rows whose copies share a key, without shuffling the rows.
+"""Exact de-duplication of rows whose copies share a key.
 
 For a file scan, the repeated keys are found from the key columns alone (the scan prunes to
 them), and for each repeated key the position of one copy (file path and row index, from
-the scan's hidden ``_metadata`` column) is chosen. The wide rows then pass through a single
-scan that keeps a row when its key is not repeated or when it is the chosen copy: no row is
-shuffled, and the broadcast holds one entry per repeated key, counted before it is sent.
-When the input is not a file scan, or when too many keys repeat to broadcast, the rows are
-de-duplicated by an ordinary shuffle on the key.
+the scan's hidden ``_metadata`` column) is chosen. A left join then marks the rows of repeated
+keys, and all but the chosen copies go. Spark picks the kind of join from the size of the
+repeated keys. Other inputs are de-duplicated by a shuffle on the key.
 """
 
 from __future__ import annotations
@@ -15,9 +13,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of repeated keys that is broadcast to the scan.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def _position(df: DataFrame):
     try:
@@ -40,11 +35,6 @@ def drop_copies(df: DataFrame, key_cols: list[str]) -> DataFrame:
         .filter(F.col("n") > 1)
         .drop("n")
     )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return df
-    if n_repeated > BROADCAST_KEY_LIMIT:
-        return df.dropDuplicates(key_cols)
-    flagged = df.withColumn("__pos", pos).join(F.broadcast(repeated), key_cols, "left")
+    flagged = df.withColumn("__pos", pos).join(repeated, key_cols, "left")
     kept = flagged.filter(F.col("keep").isNull() | (F.col("__pos") == F.col("keep")))
     return kept.drop("__pos", "keep")

@@ -58,14 +58,16 @@ def _clamp(c: Column, lo, hi) -> Column:
 
 
 def polygon_edges(regions: DataFrame, key_cols: list[str]) -> DataFrame:
-    """One row per edge: key_cols, poly, ring, x1, y1, x2, y2, ring_sign.
+    """One row per edge: key_cols, feature, poly, ring, x1, y1, x2, y2, ring_sign.
 
+    ``feature`` numbers the rows of ``regions``, which may share a key.
     A ring is closed implicitly (the edge from its last vertex back to its first is zero
     length when the ring is already closed). ring_sign is +1 for an outer ring and -1 for a
     hole, times the orientation correction that makes the ring's own area positive.
     """
-    polys = regions.select(*key_cols, F.posexplode("geometry").alias("poly", "rings"))
-    rings = polys.select(*key_cols, "poly", F.posexplode("rings").alias("ring", "v"))
+    numbered = regions.select(*key_cols, F.monotonically_increasing_id().alias("feature"), "geometry")
+    polys = numbered.select(*key_cols, "feature", F.posexplode("geometry").alias("poly", "rings"))
+    rings = polys.select(*key_cols, "feature", "poly", F.posexplode("rings").alias("ring", "v"))
     rings = rings.filter(F.size("v") >= 3)
     twice_area = F.expr(
         "aggregate(sequence(0, size(v) - 1), 0D, (acc, i) -> "
@@ -80,8 +82,8 @@ def polygon_edges(regions: DataFrame, key_cols: list[str]) -> DataFrame:
         "'x1', v[i][0], 'y1', v[i][1], "
         "'x2', v[(i + 1) % size(v)][0], 'y2', v[(i + 1) % size(v)][1])))"
     ).alias("e")
-    edges = rings.select(*key_cols, "poly", "ring", "ring_sign", edge)
-    return edges.select(*key_cols, "poly", "ring", "ring_sign", "e.x1", "e.y1", "e.x2", "e.y2")
+    edges = rings.select(*key_cols, "feature", "poly", "ring", "ring_sign", edge)
+    return edges.select(*key_cols, "feature", "poly", "ring", "ring_sign", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
 def centre_membership(regions: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
@@ -101,16 +103,16 @@ def centre_membership(regions: DataFrame, key_cols: list[str], grid: Grid) -> Da
     )
     edges = edges.filter(F.col("cy_lo") <= F.col("cy_hi"))
     rows = edges.select(
-        *key_cols, "poly", "x1", "y1", "x2", "y2",
+        *key_cols, "feature", "poly", "x1", "y1", "x2", "y2",
         F.explode(F.sequence("cy_lo", "cy_hi")).alias("cy"),
     )
     yc = _lit(g.y0) - (F.col("cy") + 0.5) * g.dy
     xcross = F.col("x1") + (yc - F.col("y1")) * (F.col("x2") - F.col("x1")) / (
         F.col("y2") - F.col("y1")
     )
-    crossings = rows.select(*key_cols, "poly", "cy", xcross.alias("xc"))
+    crossings = rows.select(*key_cols, "feature", "poly", "cy", xcross.alias("xc"))
     per_row = (
-        crossings.groupBy(*key_cols, "poly", "cy")
+        crossings.groupBy(*key_cols, "feature", "poly", "cy")
         .agg(F.sort_array(F.collect_list("xc")).alias("xs"))
         .filter(F.size("xs") >= 2)
     )
@@ -230,7 +232,7 @@ def coverage_weights(regions: DataFrame, key_cols: list[str], grid: Grid) -> Dat
     parts = parts.select(
         *key_cols, "c", "r", "local", "below",
         above.alias("above"),
-        F.lead("r").over(col_win).alias("next_r"),
+        F.coalesce(F.lead("r").over(col_win), F.lit(g.ny)).alias("next_r"),
     )
     boundary = parts.filter(F.col("r") >= 0).select(
         *key_cols,
@@ -239,7 +241,7 @@ def coverage_weights(regions: DataFrame, key_cols: list[str], grid: Grid) -> Dat
         ((F.col("local") + F.col("above")) / g.cell_area).alias("weight"),
     )
     fill_w = (F.col("above") + F.col("below")) / g.cell_area
-    runs = parts.filter((fill_w > 1e-9) & F.col("next_r").isNotNull()).select(
+    runs = parts.filter(fill_w > 1e-9).select(
         *key_cols, "c", fill_w.alias("weight"),
         F.greatest(F.col("r") + 1, F.lit(0)).alias("f_lo"),
         F.least(F.col("next_r") - 1, F.lit(g.ny - 1)).alias("f_hi"),

@@ -29,6 +29,11 @@ def reducer(name_or_fn) -> Callable[[Column], Column]:
         raise ValueError(f"unknown reducer {name_or_fn!r}; expected one of {sorted(REDUCERS)}")
 
 
+def distinct_days(day: str = "day"):
+    """Number of distinct days of a month among the rows of a group; each day sets one bit."""
+    return F.bit_count(F.expr(f"bit_or(shiftleft(1, {day}))"))
+
+
 def cell_monthly(
     cells: DataFrame,
     time_reducer=None,
@@ -36,16 +41,17 @@ def cell_monthly(
 ) -> DataFrame:
     """Daily cells -> one row per key and calendar month with any day present.
 
-    ``cells`` has the key columns, ``date`` and ``value`` (NULL = missing). ``days`` counts the
-    day rows (each day is carried by one layer; ``daily_stack_check`` reports repeats). The
-    month's value is NULL when any present day is missing. With ``time_reducer=None`` fluxes
+    ``cells`` has the key columns, ``date`` and ``value`` (NULL = missing). ``days`` counts
+    the distinct days present; where several layers carry a day, each of their values enters the
+    result. The month's value is NULL when any of its values is missing. With ``time_reducer=None`` fluxes
     (pr, pet, etr) are summed and other variables averaged; otherwise the named reducer applies
     to every variable. Map-side partial aggregation runs before the shuffle.
     """
-    month = cells.withColumn("date", month_start("date"))
+    month = cells.withColumns({"day": F.dayofmonth("date"), "date": month_start("date")})
     if time_reducer is None:
         agg = month.groupBy(*keys, "date").agg(
-            F.count("*").alias("days"),
+            distinct_days().alias("days"),
+            F.count("*").alias("values"),
             F.count("value").alias("valid"),
             F.sum("value").alias("total"),
         )
@@ -55,7 +61,8 @@ def cell_monthly(
     else:
         fn = reducer(time_reducer)
         agg = month.groupBy(*keys, "date").agg(
-            F.count("*").alias("days"),
+            distinct_days().alias("days"),
+            F.count("*").alias("values"),
             F.count("value").alias("valid"),
             fn(F.col("value")).alias("total"),
         )
@@ -64,7 +71,7 @@ def cell_monthly(
         *keys,
         "date",
         F.col("days").cast("int").alias("days"),
-        F.when(F.col("valid") == F.col("days"), rolled).alias("value"),
+        F.when(F.col("valid") == F.col("values"), rolled).alias("value"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.joins import join_null_safe
 from gridseries.operators.spatial import load_grids
-from gridseries.operators.temporal import cell_monthly
+from gridseries.operators.temporal import cell_monthly, distinct_days
 from gridseries.operators.zonal import zonal_reduce, zonal_weighted_mean
 from gridseries.plans.regions import membership_for, weights_for, zone_names, zoned_regions
 from gridseries.session import read_table
@@ -187,9 +187,12 @@ def missing_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per variable and cell: days carried, days missing, and whether it is always missing."""
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
     cells = daily_cells(tiles)
-    agg = cells.groupBy("variable", "cx", "cy").agg(
-        F.count("*").alias("days"),
-        F.count_if(F.col("value").isNull()).alias("missing_days"),
+    missing = F.when(F.col("value").isNull(), F.dayofmonth("date"))
+    months = cells.withColumns({"day": F.dayofmonth("date"), "missing": missing}).groupBy(
+        "variable", "cx", "cy", F.trunc("date", "month").alias("month")
+    ).agg(distinct_days().alias("days"), F.coalesce(distinct_days("missing"), F.lit(0)).alias("missing_days"))
+    agg = months.groupBy("variable", "cx", "cy").agg(
+        F.sum("days").alias("days"), F.sum("missing_days").alias("missing_days")
     )
     return agg.select(
         "variable", "cx", "cy", "days", "missing_days",

@@ -13,12 +13,17 @@ HISTORY_CSV = ["name", "id", "variable", "date", "value"]
 PROJECTION_CSV = ["model", "scenario", "variable", "name", "date", "value", "id"]
 
 
+# Written so that outer blanks, quotes and empty texts come back as they were.
+CSV_OPTIONS = {
+    "header": True, "dateFormat": "yyyy-MM-dd", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(rows: DataFrame, path: str, columns: list[str]) -> None:
     """A header CSV dataset (a folder of part files) with the given column order; NULL is an
     empty field and dates are yyyy-MM-dd."""
-    rows.select(*columns).write.mode("errorifexists").option("header", True).option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
+    rows.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def fresh_store(spark: SparkSession, tables_dir: str, label: str) -> SeriesStore:
@@ -75,7 +80,13 @@ def append_by_kind(rows: DataFrame, schema: str, store: SeriesStore) -> dict[str
 
 
 def write_partitioned_csv(rows: DataFrame, path: str, name_col: str, columns: list[str]) -> None:
-    """One header CSV dataset per value of ``name_col`` (folders ``{name_col}=<value>``)."""
-    rows.select(*columns, name_col).write.mode("errorifexists").option("header", True).option(
-        "dateFormat", "yyyy-MM-dd"
-    ).partitionBy(name_col).csv(path)
+    """One header CSV dataset per value of ``name_col``, in a folder of that name below ``path``."""
+    rows.select(*columns, name_col).write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(name_col).csv(path)
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(f"{name_col}="):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(folder, name.partition("=")[2]))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from gridseries.functions.harmonize import SATELLITE_VARIABLES
 from gridseries.operators.store import SCHEMAS, TABLES
-from gridseries.plans.publish import HISTORY_CSV, PROJECTION_CSV, fresh_store, write_csv
+from gridseries.plans.publish import CSV_OPTIONS, HISTORY_CSV, PROJECTION_CSV, fresh_store, write_partitioned_csv
 from gridseries.plans.staged import monthly_from_staged
 from gridseries.session import read_table, run_dir
 
@@ -30,13 +30,13 @@ def export_series(stored: DataFrame, out_dir: str) -> DataFrame:
         "file_name", F.concat("table_name", F.lit(".csv"))
     )
     for rows, cols, sub in ((hist, HISTORY_CSV, "historical"), (fut, PROJECTION_CSV, "future")):
-        rows.select(*cols, "file_name").write.mode("errorifexists").option("header", True).option(
-            "dateFormat", "yyyy-MM-dd"
-        ).partitionBy("file_name").csv(f"{out_dir}/{sub}")
+        write_partitioned_csv(rows, f"{out_dir}/{sub}", "file_name", cols)
     back = None
     for cols, sub in ((HISTORY_CSV, "historical"), (PROJECTION_CSV, "future")):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField("file_name", T.StringType())])
-        df = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(f"{out_dir}/{sub}")
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+        # Any mark that no field holds tells missing fields from quoted empty ones.
+        df = spark.read.options(**CSV_OPTIONS, enforceSchema=False, nullValue="\0").schema(schema).csv(f"{out_dir}/{sub}/*")
+        df = df.withColumn("file_name", F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1))
         for c in ("model", "scenario"):
             if c not in cols:
                 df = df.withColumn(c, F.lit(None).cast("string"))

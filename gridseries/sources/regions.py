@@ -122,16 +122,15 @@ def zone_id(rule: str):
 
 
 def home_state(region_shapes: DataFrame) -> str | None:
-    """The state carrying the most county features (ties: the one with the smallest id).
+    """The state of the county with the smallest id.
 
     Used as the default county filter of the projection and satellite jobs, which serve one
-    state's counties. Returns one value through the driver.
+    state's counties. Counties added elsewhere never change it unless their id is smaller.
+    Returns one value through the driver.
     """
     row = (
         region_shapes.filter((F.col("layer") == "county") & F.col("state_name").isNotNull())
-        .groupBy("state_name")
-        .agg(F.count("*").alias("n"), F.min("feature_id").alias("first_id"))
-        .orderBy(F.desc("n"), F.asc_nulls_last("first_id"), "state_name")
+        .orderBy(F.asc_nulls_last("feature_id"), "state_name")
         .select("state_name")
         .first()
     )

@@ -11,6 +11,7 @@ from gridseries.functions.names import daily_variable
 from gridseries.operators.store import SeriesStore
 from gridseries.plans.loads import accepted_lines, assess_batches, parse_batches
 from gridseries.plans.staged import harmonized_rows, product_file_pattern
+from gridseries.operators.temporal import distinct_days
 from gridseries.session import read_table, run_dir
 from gridseries.sources.tiles import explode_cells
 
@@ -57,11 +58,11 @@ def start_cell_monthly(spark: SparkSession, tables_dir: str, out_dir: str):
     # Re-delivered tiles are exact copies with the same tile id; the state keeps seen ids.
     tiles = tiles.dropDuplicates(["tile_id"])
     tiles = tiles.withColumn("variable", daily_variable("source_path")).withColumn(
-        "date", month_start(layer_name_date("layer_name"))
-    )
-    cells = explode_cells(tiles, ["variable", "date"])
+        "day", F.dayofmonth(layer_name_date("layer_name"))
+    ).withColumn("date", month_start(layer_name_date("layer_name")))
+    cells = explode_cells(tiles, ["variable", "date", "day"])
     agg = cells.groupBy("variable", "grid_id", "cx", "cy", "date").agg(
-        F.count("*").alias("days"), F.count("value").alias("valid"), F.sum("value").alias("total")
+        distinct_days().alias("days"), F.count("*").alias("values"), F.count("value").alias("valid"), F.sum("value").alias("total")
     )
     return (
         agg.writeStream.outputMode("update")
@@ -83,7 +84,7 @@ def streaming_cell_monthly(spark: SparkSession, tables_dir: str, out_dir: str |
     return cur.select(
         "variable", "grid_id", "cx", "cy", "date",
         F.col("days").cast("int").alias("days"),
-        F.when(F.col("valid") == F.col("days"), rolled).alias("value"),
+        F.when(F.col("valid") == F.col("values"), rolled).alias("value"),
     )
 
 

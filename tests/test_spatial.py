@@ -109,3 +109,22 @@ def test_county_reprojection_round_trip(spark):
         elon, elat = bf.inverse_laea(x, y)
         assert math.isclose(lon, elon, abs_tol=1e-9) and math.isclose(lat, elat, abs_tol=1e-9)
     assert tuple(ring[0]) == (-100.0, 45.0)
+
+
+def box(*corners):
+    x0, y0, x1, y1 = map(float, corners)
+    return [[[[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]]]
+
+
+def test_features_of_one_zone_are_filled_apart(spark):
+    rows = [("two", box(0, 0, 4, 4)), ("two", box(2, 0, 6, 4)), ("twice", box(0, 0, 2, 2)), ("twice", box(0, 0, 2, 2))]
+    cells = centre_membership(spark.createDataFrame(rows, GEOM), ["k"], GRID)
+    assert {r["k"]: r["count"] for r in cells.groupBy("k").count().collect()} == {"two": 24, "twice": 4}
+
+
+@pytest.mark.parametrize("zone", [(3, -2, 5, 5), (3, 5, 5, 12), (-2, 3, 5, 5), (5, 3, 12, 5)])
+def test_weights_of_zones_that_cross_an_edge_of_the_grid(spark, zone):
+    x0, y0, x1, y1 = zone
+    inside = (min(x1, 10) - max(x0, 0)) * (min(y1, 10) - max(y0, 0))
+    weights = coverage_weights(spark.createDataFrame([("k", box(*zone))], GEOM), ["k"], GRID)
+    assert weights.agg(F.sum("weight")).first()[0] == pytest.approx(inside)
