@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate
 from unicodedata import category
 
 import pyarrow as pa
@@ -160,33 +160,31 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pairs, self.split = ranks, mergeable_pairs(ranks), splitter(pattern)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # token ids as 32-bit integers
 
     def learn(self, words: set[str]) -> None:
         """Encode the words that are not known yet."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         new = [(word, word.encode()) for word in words if word not in self.known]
-        whole = {word: [self.ranks[data]] for word, data in new if data in self.ranks}
+        whole = {word: array("i", [self.ranks[data]]).tobytes() for word, data in new if data in self.ranks}
         self.known |= whole
         rest = [(word, data) for word, data in new if word not in whole]
         byte = [self.ranks[bytes([x])] for x in range(256)]
         encoded = replay_merges([[byte[x] for x in data] for _, data in rest], self.pairs)
-        self.known.update(zip((word for word, _ in rest), encoded, strict=True))
+        self.known.update((word, array("i", tokens).tobytes()) for (word, _), tokens in zip(rest, encoded, strict=True))
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of every text; a null text is empty."""
-        ids, sizes = array("i"), [0] * len(texts)
+        ids, sizes = [], [0] * len(texts)
         for block in word_blocks(texts, self.split):
             self.learn({word for _, words in block for word in words})
             for row, words in block:
-                before = len(ids)
-                ids.extend(chain.from_iterable(map(self.known.__getitem__, words)))
-                sizes[row] += len(ids) - before
-        ends = array("i", [0])
-        for size in sizes:
-            ends.append(ends[-1] + size)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(memoryview(ids), pa.int32()))
+                ids.append(b"".join(map(self.known.__getitem__, words)))
+                sizes[row] += len(ids[-1]) // 4
+        ends = pa.array([0, *accumulate(sizes)], pa.int32())
+        values = pa.Array.from_buffers(pa.int32(), sum(sizes), [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(ends, values)
 
 
 @lru_cache(maxsize=1)
@@ -220,7 +218,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: data for data, rank in shared.value.items()}.__getitem__
         for batch in batches:
-            decoded = [b"".join(map(token, x.values.to_pylist() if x.is_valid else [])) for x in batch.column(ids_col)]
+            decoded = [b"".join(map(token, x.values.to_numpy().tolist() if x.is_valid else [])) for x in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(decode, _types(tokens, "decoded") + "decoded binary")
