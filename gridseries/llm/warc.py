@@ -65,7 +65,7 @@ def _archive_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[bytes, bytes], bytes, bytes]]:
     """Headers (lower-case names), head and block of each record in a stream of lines."""
-    lines = (x.as_py() for batch in batches for x in batch.column("line"))
+    lines = (x for batch in batches for x in batch.column("line").to_pylist())
     head: list[bytes] = []
     for line in lines:
         if line != b"\r":
@@ -84,16 +84,35 @@ def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[bytes, byt
         head = []
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows, whose last value is a block of bytes, into batches of some megabytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + 1000
+        if size > 4_000_000:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+
+
+MEMBERS = pa.schema({"part": pa.int64(), "offset": pa.int64(), "length": pa.int64(), "record_id": pa.string(), "member": pa.binary()})
+RECORDS = pa.schema({"record_id": pa.string(), "record_type": pa.string(), "refers_to": pa.string(), "digest": pa.string(), "size": pa.int64(), "payload": pa.binary()})
+
+
 def _rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, offset, names = TaskContext.get().partitionId(), 0, ["part", "offset", "length", "record_id", "member"]
-    for headers, head, block in records(batches):
-        member = _member(head + block + b"\r\n\r\n")
-        row = (part, offset, len(member), headers[b"warc-record-id"].decode(), member)
-        # The writer ends each line with a zero byte. A member ends with one too, the top byte of
-        # its length, unless it holds 16 MB or more; then an empty member follows.
-        written = member if member[-1] == 0 else member + _member(b"")
-        offset += len(written)
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*row[:4], written[:-1])], names=names)
+    def members() -> Iterator[tuple]:
+        part, offset = TaskContext.get().partitionId(), 0
+        for headers, head, block in records(batches):
+            member = _member(head + block + b"\r\n\r\n")
+            # The writer ends each line with a zero byte. A member ends with one too, the top byte
+            # of its length, unless it holds 16 MB or more; then an empty member follows.
+            written = member if member[-1] == 0 else member + _member(b"")
+            yield part, offset, len(member), headers[b"warc-record-id"].decode(), written[:-1]
+            offset += len(written)
+
+    yield from _batches(members(), MEMBERS)
 
 
 def normalise_archives(spark: SparkSession, source: str, path: str) -> None:
@@ -118,11 +137,14 @@ def normalise_archives(spark: SparkSession, source: str, path: str) -> None:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for headers, _, block in records(batches):
-        http, _, payload = block.partition(b"\r\n\r\n")
-        size = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
-        text = [headers.get(x, b"").decode() or None for x in (b"warc-record-id", b"warc-type", b"warc-refers-to", b"warc-payload-digest")]
-        yield pa.RecordBatch.from_arrays([*(pa.array([x], pa.string()) for x in text), pa.array([size], pa.int64()), pa.array([payload], pa.binary())], names=["record_id", "record_type", "refers_to", "digest", "size", "payload"])
+    def found() -> Iterator[tuple]:
+        for headers, _, block in records(batches):
+            http, _, payload = block.partition(b"\r\n\r\n")
+            size = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+            text = (headers.get(x, b"").decode() or None for x in (b"warc-record-id", b"warc-type", b"warc-refers-to", b"warc-payload-digest"))
+            yield *text, size, payload
+
+    yield from _batches(found(), RECORDS)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
