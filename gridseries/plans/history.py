@@ -11,15 +11,16 @@ cell and month -> shuffle -> final aggregate -> equi-join to the per-grid member
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.operators.joins import join_null_safe
 from gridseries.operators.spatial import load_grids
+from gridseries.operators.store import SeriesStore
 from gridseries.operators.temporal import cell_monthly, distinct_days
 from gridseries.operators.zonal import zonal_reduce, zonal_weighted_mean
 from gridseries.plans.regions import membership_for, weights_for, zone_names, zoned_regions
-from gridseries.session import read_table
+from gridseries.session import cut_lineage, read_table
 from gridseries.sources.tiles import daily_cells
 
 
@@ -116,6 +117,79 @@ def historical_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def historical_series_refresh(spark: SparkSession, tables_dir: str, store: SeriesStore | None = None) -> DataFrame:
+    """Append the regional months that ``store`` lacks and return them; stored months stay.
+
+    Without a store, a new one is seeded from the stored series. A month is stored if its table
+    has a row with the same id, variable and date, where a missing id equals a missing id.
+    """
+    from gridseries.plans.publish import append_by_kind, fresh_store
+
+    store = store or fresh_store(spark, tables_dir, "historical-refresh")
+    rows = gridded_history(*_tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs"))
+    key = ["region_type", "id", "variable", "date"]
+    stored = store.read_all().filter("schema_name = 'historical'").withColumnRenamed("table_name", "region_type")
+    new = cut_lineage(join_null_safe(rows, stored.select(*key).distinct(), key, "left_anti"))
+    failed = {k: v for k, v in append_by_kind(new, "historical", store).items() if v != "appended"}
+    if failed:
+        raise ValueError(f"months not appended: {failed}")
+    return new
+
+
+# Thresholds of the yearly extremes: kelvin for temperatures, millimetres a day for rain.
+FROST_BELOW, SUMMER_ABOVE, HEAVY_RAIN_FROM, DRY_BELOW = 273.15, 298.15, 10.0, 1.0
+EXTREME_SOURCES = {"frost_days": "tmmn", "summer_days": "tmmx", "heavy_rain_days": "pr", "dry_spell": "pr"}
+
+
+def longest_run(days) -> Column:
+    """Length of the longest run of consecutive numbers in an array of distinct integers."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(a, day):
+        run = F.when(day == a["last"] + 1, a["run"] + 1).otherwise(F.lit(1))
+        return F.struct(day.alias("last"), run.alias("run"), F.greatest(a["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(days), start, step, lambda a: a["best"])
+
+
+def cell_extremes(cells: DataFrame) -> DataFrame:
+    """Yearly extremes per cell from daily values; a missing value voids the cell's year.
+
+    Days are gathered as sets of at most 366 numbers, already before the shuffle.
+    """
+    day, value = F.dayofyear("date"), F.col("value")
+    days = {
+        "frost_days": value < FROST_BELOW, "summer_days": value > SUMMER_ABOVE,
+        "heavy_rain_days": value >= HEAVY_RAIN_FROM, "dry_spell": value < DRY_BELOW,
+    }
+    hit = {name: F.when((F.col("variable") == EXTREME_SOURCES[name]) & rule, day) for name, rule in days.items()}
+    years = cells.filter(F.col("variable").isin(*set(EXTREME_SOURCES.values()))).groupBy(
+        F.col("variable").alias("source"), "grid_id", "cx", "cy", F.year("date").alias("year")
+    ).agg(F.bool_or(value.isNull()).alias("void"), *[F.collect_set(c).alias(name) for name, c in hit.items()])
+    figures = F.array(*[
+        F.struct(F.lit(name).alias("variable"), F.lit(source).alias("of"), (longest_run(name) if name == "dry_spell" else F.size(name)).alias("value"))
+        for name, source in EXTREME_SOURCES.items()
+    ])
+    out = years.select("source", "grid_id", "cx", "cy", "year", "void", F.explode(figures).alias("x")).filter("x.of = source")
+    return out.select("x.variable", "grid_id", "cx", "cy", "year", F.when(~F.col("void"), F.col("x.value").cast("double")).alias("value"))
+
+
+def annual_climate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frost days, summer days, heavy-rain days and the longest dry spell per region and year."""
+    tiles, shapes, specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
+    zone = ["region_type", "id"]
+    regions = zoned_regions(shapes, "history")
+    members = membership_for(regions, zone, _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), specs))
+    values = zonal_reduce(cell_extremes(daily_cells(tiles)), members, zone, ["variable", "year"])
+    named = F.array(*[F.struct(F.lit(k).alias("variable"), F.lit(v).alias("source")) for k, v in EXTREME_SOURCES.items()])
+    years = _layer_dates(tiles).select(F.col("variable").alias("source"), F.year("date").alias("year")).distinct()
+    present = years.withColumn("x", F.explode(named)).filter("x.source = source")
+    frame = present.groupBy().agg(F.collect_set(F.struct("x.variable", "year")).alias("x"))  # one row, four entries a year
+    zones = zone_names(regions, zone).join(F.broadcast(frame)).withColumn("x", F.explode("x")).select(*zone, "name", "x.*")
+    out = join_null_safe(zones, values, [*zone, "variable", "year"], "left")
+    return out.select("region_type", "name", "id", "variable", "year", "value")
+
+
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 

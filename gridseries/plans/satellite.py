@@ -8,13 +8,13 @@ feature keeps a row per scene and band (NULL when fully masked).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.functions.dates import scene_date_text
 from gridseries.functions.harmonize import nan_to_null, recode_variable, unit_factor
 from gridseries.functions.names import region_loc, region_table
-from gridseries.functions.qa import mask_rule_text, pixel_kept, qa_bits, scale_m
+from gridseries.functions.qa import band_selected, mask_rule_text, pixel_kept, qa_bits, scale_m
 from gridseries.operators.satellite import coarsen, masked_pixels, unique_pixels
 from gridseries.operators.spatial import coverage_weights, load_grids
 from gridseries.operators.temporal import satellite_monthly_rollup
@@ -271,6 +271,32 @@ def approx_scene_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_composite(scene_pixels: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Median of each pixel's kept values per calendar month; both vegetation sensors pool.
+
+    ``keep`` is the cleaning rule: a condition on the columns of ``scene_pixels``, by default the
+    product's quality mask. NULL counts as not kept. Exact copies of a row count once. A pixel's
+    rows of one month meet in one group, which holds no more rows than the month has scenes.
+    """
+    keep = pixel_kept("product", "qa") if keep is None else F.coalesce(keep, F.lit(False))
+    good = keep & F.col("value").isNotNull() & ~F.isnan("value")
+    rows = scene_pixels.filter(band_selected("product", "band")).select(
+        F.when(F.col("product").isin(*VI_SENSORS), POOLED_VI).otherwise(F.col("product")).alias("pooled"),
+        "grid_id", "cx", "cy", "band", F.trunc("ts", "month").alias("date"),
+        F.struct("product", "scene_id", "ts", "qa", F.when(good, F.col("value")).alias("value")).alias("row"),
+    )
+    months = rows.groupBy(F.col("pooled").alias("product"), "grid_id", "cx", "cy", "band", "date").agg(F.collect_set("row").alias("rows"))
+    values = F.array_sort(F.filter(F.col("rows")["value"], lambda v: v.isNotNull()))
+    months = months.withColumn("values", values).withColumn("scenes", F.size("values"))
+    low, high = (F.get("values", F.floor((F.col("scenes") - k) / 2).cast("int")) for k in (1, 0))
+    return months.select("product", "grid_id", "cx", "cy", "band", "date", F.col("scenes").cast("long").alias("scenes"), ((low + high) / 2).alias("value"))
+
+
+def monthly_pixel_composite(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
+    """Clean monthly images from all satellite scenes, with a cleaning rule of the caller's choice."""
+    return monthly_composite(read_table(spark, tables_dir, "scene_pixels"), keep)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the masking and summary jobs return.
 MASKED_SCENE_PIXELS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM scene_pixels),
@@ -296,3 +322,17 @@ SELECT product, scene_id, ts, count(*) AS pixels,
        count(*) FILTER (WHERE product IN ('mod16', 'mod17', 'mod13', 'myd13') AND qa IS NULL) AS null_qa
 FROM px GROUP BY product, scene_id, ts
 """
+
+MONTHLY_PIXEL_COMPOSITE_SQL = """
+WITH k AS (
+  SELECT CASE WHEN product IN ('mod13', 'myd13') THEN 'mcd13' ELSE product END AS product, grid_id, cx, cy, band,
+         date_trunc('month', ts)::DATE AS date,
+         CASE WHEN NOT isnan(value) AND
+                   CASE WHEN product IN ('mod16', 'mod17') THEN coalesce((qa & 25) = 0, false)
+                        WHEN product IN ('mod13', 'myd13') THEN coalesce((qa & 3) = 0, false) ELSE true END THEN value END AS value
+  FROM (SELECT DISTINCT * FROM scene_pixels)
+  WHERE CASE WHEN product = 'mod16' THEN band IN ('ET', 'PET') WHEN product = 'mod17' THEN band = 'Gpp'
+             WHEN product IN ('mod13', 'myd13') THEN band IN ('NDVI', 'EVI') ELSE true END
+)
+SELECT product, grid_id, cx, cy, band, date, count(value) AS scenes, median(value) AS value FROM k GROUP BY ALL
+"""
