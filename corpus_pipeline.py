@@ -45,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and bring ``n_chars`` up to date."""
-    found = stash(secrets.scan_secrets(docs).where("size(spans) > 0").groupBy("doc_id").agg(F.max("spans").alias("secret_spans")), "secrets")
-    marked = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left").drop(found["doc_id"])
+    found = stash(secrets.scan_secrets(docs).where("size(spans) > 0").groupBy("blob").agg(F.first("spans").alias("secret_spans")), "secrets")
+    marked = docs.withColumn("blob", F.sha2("text", 256)).join(found, "blob", "left")
     held = F.col("secret_spans").isNotNull()
     text = F.when(held, secrets.redact(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
     done = marked.withColumn("text", text)

@@ -49,8 +49,8 @@ def scan_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
 
     ``docs`` has doc_id and text. ``ledger`` is the folder of an earlier scan's ledger, or of a
     new one; without it, a new one is made in the shared folder. Returns one row per row of
-    ``docs``: ``doc_id`` and ``spans``, an array of (start, rule, stop) in order of start and rule,
-    where ``rule`` counts the entries of ``RULES``. A null text is empty. Rows without an id are
+    ``docs``: ``doc_id``, ``blob`` (the text's SHA-256) and ``spans``, an array of (start, rule, stop)
+    in order of start and rule, where ``rule`` counts the entries of ``RULES``. A null text is empty. Rows without an id are
     scanned like others. Repeated texts are scanned once.
     """
     spark = docs.sparkSession
@@ -68,7 +68,7 @@ def scan_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     found.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
     findings = spark.read.schema(schema).parquet(ledger).where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))
     rows = held.join(findings.select("blob", "spans"), "blob", "left")
-    return rows.select("doc_id", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
+    return rows.select("doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

@@ -1,0 +1,19 @@
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, n_chars long"
+
+
+def test_every_text_is_redacted_at_its_own_secrets(spark):
+    """The credentials are made up for the test."""
+    texts = {
+        (None, "password=hunter22 is old"): "[SECRET] is old",
+        (None, "a clean text without an id, long enough to be cut"): None,
+        (None, "we keep the token: abcdef123 here"): "we keep the [SECRET] here",
+        (1, "first secret=zyxwvut987"): "first [SECRET]",
+        (1, "another clean text with the same id as the first"): None,
+        (2, None): None,
+    }
+    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in texts], DOCS)
+    found = corpus_pipeline.redact_secrets(spark, docs, "").collect()
+    clean = [(k, after or before) for (k, before), after in texts.items()]
+    assert sorted(map(repr, ((r["doc_id"], r["text"], r["n_chars"]) for r in found))) == sorted(repr((k, t, len(t or ""))) for k, t in clean)
