@@ -5,8 +5,7 @@ tables, and returns documents with the same columns; the last returns token ids.
 every stage's result as Parquet in the shared folder and reads it back, so that a lost machine
 never costs more than the stage at work.
 
-Rows that repeat a doc_id are one document and are kept or dropped together. Rows without a
-doc_id can't be judged against others and pass all stages that drop documents.
+Toxicity and benchmark leaks are judged for each row by its own text, whatever its doc_id.
 """
 
 from __future__ import annotations
@@ -20,16 +19,21 @@ from gridseries.llm.tables import stash
 from gridseries.session import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_id``, written out so that every later read finds the same ids."""
+    return stash(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
-    return _without(docs, stash(scored.where("score >= 0.5"), "toxic"))
+    scored = toxicity.score_toxicity(docs.withColumn("own_text", F.col("text")), model)
+    return scored.where("score < 0.5").withColumn("text", F.col("own_text")).select(docs.columns)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose doc_id is in ``dropped``."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or a long part of one."""
-    overlaps = decontamination.benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, stash(overlaps, "leaks"))
+    rows = _numbered(docs)
+    texts = rows.select(F.col("row_id").alias("doc_id"), "text")
+    leaks = decontamination.benchmark_overlaps(texts, read_table(spark, sf_dir, "benchmark"))
+    leaks = stash(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "leaks")
+    return rows.join(leaks, "row_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

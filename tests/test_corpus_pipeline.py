@@ -3,6 +3,33 @@ import corpus_pipeline
 DOCS = "doc_id long, text string, n_chars long"
 
 
+def table(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(k, t, len(t or "")) for k, t in rows], DOCS)
+
+
+def kept(found):
+    return sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=repr)
+
+
+def test_toxic_texts_go_whatever_their_id(spark, tmp_path):
+    """Without labels, the model knows the listed insults alone."""
+    table(spark, tmp_path, "labels", [], "doc_id long, toxic int")
+    toxic, clean = "you stupid worthless idiot", "a walk along the river"
+    docs = documents(spark, [(None, toxic), (None, clean), (1, toxic), (1, clean), (2, None)])
+    assert kept(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))) == sorted([(None, clean), (1, clean), (2, None)], key=repr)
+
+
+def test_benchmark_leaks_go_whatever_their_id(spark, tmp_path):
+    item, clean = " ".join(f"item{k}" for k in range(20)), " ".join(f"clean{k}" for k in range(20))
+    table(spark, tmp_path, "benchmark", [(1, item)], "item_id long, text string")
+    docs = documents(spark, [(None, item), (None, clean), (1, f"so {item}"), (1, clean), (2, None)])
+    assert kept(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == sorted([(None, clean), (1, clean), (2, None)], key=repr)
+
+
 def test_every_text_is_redacted_at_its_own_secrets(spark):
     """The credentials are made up for the test."""
     texts = {
@@ -13,7 +40,7 @@ def test_every_text_is_redacted_at_its_own_secrets(spark):
         (1, "another clean text with the same id as the first"): None,
         (2, None): None,
     }
-    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in texts], DOCS)
+    docs = documents(spark, texts)
     found = corpus_pipeline.redact_secrets(spark, docs, "").collect()
     clean = [(k, after or before) for (k, before), after in texts.items()]
     assert sorted(map(repr, ((r["doc_id"], r["text"], r["n_chars"]) for r in found))) == sorted(repr((k, t, len(t or ""))) for k, t in clean)
