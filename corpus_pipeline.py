@@ -5,7 +5,7 @@ tables, and returns documents with the same columns; the last returns token ids.
 every stage's result as Parquet in the shared folder and reads it back, so that a lost machine
 never costs more than the stage at work.
 
-Toxicity and benchmark leaks are judged for each row by its own text, whatever its doc_id.
+Every row is judged by its own text, whatever its doc_id. Rows may lack one or share it.
 """
 
 from __future__ import annotations
@@ -31,14 +31,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("score < 0.5").withColumn("text", F.col("own_text")).select(docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that with the smallest doc_id."""
-    return _without(docs, stash(near_duplicates.near_duplicates(docs).where("NOT kept"), "repeated"))
+    """Keep one row of each group of near-duplicates, one with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    groups = stash(groups.join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_id"))
+    repeated = stash(groups.join(kept, "row_id", "left_anti").select("row_id"), "repeated")
+    return rows.join(repeated, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_toxic_texts_go_whatever_their_id(spark, tmp_path):
     assert kept(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))) == sorted([(None, clean), (1, clean), (2, None)], key=repr)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    one, two, three = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    docs = documents(spark, [(None, one), (7, one), (7, one), (7, f"{two} more"), (8, two), (9, f"{three} more words"), (9, three), (None, "alone"), (3, None), (3, None)])
+    found = kept(corpus_pipeline.drop_near_duplicates(spark, docs, ""))
+    rest = [(None, "alone"), (3, None), (3, None), (7, one), (7, f"{two} more")]
+    assert found in [sorted([*rest, (9, x)], key=repr) for x in (three, f"{three} more words")]
+
+
 def test_benchmark_leaks_go_whatever_their_id(spark, tmp_path):
     item, clean = " ".join(f"item{k}" for k in range(20)), " ".join(f"clean{k}" for k in range(20))
     table(spark, tmp_path, "benchmark", [(1, item)], "item_id long, text string")
