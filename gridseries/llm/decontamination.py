@@ -27,6 +27,8 @@ MASKS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 4, 6, 7, 9, 10), (0, 1, 2, 5, 6, 7,
 OVERLAP_WORDS = 13
 #: Each replaced word must be made up for by three equal ones.
 REPLACED = -3
+#: An item also counts as found when this share of all its words is equal at one alignment.
+ITEM_SHARE = 0.8
 FILTER_BITS = 26
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -54,6 +56,16 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
     return low + shift + start, end - start, int(same[start:end].sum())
 
 
+def item_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """The best overlap at one alignment if it counts, else the whole alignment if that does."""
+    best = best_overlap(doc, item, shift)
+    if best[1] >= min(OVERLAP_WORDS, len(item)):
+        return best
+    low, high = max(0, -shift), min(len(item), len(doc) - shift)
+    equal = int((doc[low + shift : high + shift] == item[low:high]).sum())
+    return (low + shift, high - low, equal) if equal >= ITEM_SHARE * len(item) else None
+
+
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [text_words(x.as_py()) for x in batch.column("text")]
@@ -81,9 +93,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, item_id, doc, item, shifts in zip(*(batch.column(x) for x in ("doc_id", "item_id", "doc", "item", "shifts")), strict=True):
             doc, item = doc.values.to_numpy(), item.values.to_numpy()
-            start, length, equal = max((best_overlap(doc, item, x) for x in shifts.as_py()), key=lambda x: (x[2], -x[0]))
-            if length >= min(OVERLAP_WORDS, len(item)):
-                rows.append((doc_id.as_py(), item_id.as_py(), start, length, equal, len(item)))
+            found = [x for x in (item_overlap(doc, item, shift) for shift in shifts.as_py()) if x]
+            if found:
+                rows.append((doc_id.as_py(), item_id.as_py(), *max(found, key=lambda x: (x[2], -x[0])), len(item)))
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 6)], names=["doc_id", "item_id", "start_word", "n_words", "n_equal", "item_words"])
 
 
@@ -93,7 +105,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns one row per document
     and item found in it: ``doc_id``, ``item_id``, ``start_word`` and ``n_words`` of the longest
     overlap, ``n_equal`` (words that are the same) and ``item_words`` (length of the item). An
-    overlap has 13 words or more, or the whole of a shorter item. Of items with the same text the
+    overlap has 13 words or more, or the whole of a shorter item, or at least 80 % of an item's
+    words are equal in their places. Of items with the same text the
     smallest id stands for all. Items under 8 words are too short to tell from chance and match
     nothing. Rows without id or text are left out, repeated rows count once.
     """

@@ -59,3 +59,11 @@ def test_benchmark_items_with_replaced_words(spark):
     assert next(r["start_word"] for r in found if r["doc_id"] == 0) == 30
     empty = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), empty).count() == 0
+
+
+def test_short_items_with_words_replaced_near_their_ends(spark):
+    item = lambda name, n, *replaced: " ".join("other" if k in replaced else f"{name}{k}" for k in range(1, n + 1))
+    benchmark = [(1, item("a", 15)), (2, item("b", 20)), (3, item("c", 20))]
+    docs = [(1, f"before {item('a', 15, 4)} after"), (2, item("b", 20, 4, 17)), (3, " ".join(item("c", 20).split()[:12]))]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 1, 15, 14, 15), (2, 2, 0, 20, 18, 20)}
