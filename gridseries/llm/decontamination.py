@@ -5,13 +5,18 @@ matches when words at ignored positions were replaced. Window hashes of document
 with those of the benchmark. Each hit fixes how document and item lie against each other, and
 the whole overlap around it is then compared word by word, tolerating replaced words.
 
+Items that are shorter than a window are hashed as a whole and found by equal runs of words.
+
 Documents first pass a filter of fixed size that holds the benchmark's hashes. It lets all true
 hits through; a larger benchmark only makes it let more false ones into the exact join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import unicodedata
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridseries.llm.near_duplicates import LOWER
 from gridseries.llm.tables import stash
-from gridseries.llm.texthash import windows, word_hashes
+from gridseries.llm.texthash import BLOCK, windows, word_hashes
 
 #: Positions that count in a window: eight words in a row, and three masks with gaps.
 MASKS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 4, 6, 7, 9, 10), (0, 1, 2, 5, 6, 7, 10, 11), (0, 2, 3, 5, 8, 9, 11, 12))
@@ -32,16 +37,51 @@ ITEM_SHARE = 0.8
 FILTER_BITS = 26
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+#: Code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Javanese,
+#: Chinese and Japanese.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+    (0x2E80, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For every code point: 0 between words, 1 part of a word, 2 a word of its own."""
+    kinds = np.array([unicodedata.category(chr(x))[0] in "LMN" for x in range(sys.maxunicode + 1)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+def _spaced(text: str) -> bytes:
+    """``text`` with spaces for all but letters and digits, and around words of one character."""
+    pieces = []
+    for at in range(0, len(text), BLOCK):
+        codes = np.frombuffer(text[at : at + BLOCK].encode("utf-32-le"), "<u4")
+        kinds = _kinds()[codes]
+        codes = np.where(kinds == 0, np.uint32(32), codes)
+        alone = kinds == 2
+        if alone.any():
+            sizes = np.where(alone, 3, 1)
+            codes, ends = np.repeat(codes, sizes), np.cumsum(sizes)[alone]
+            codes[ends - 1] = codes[ends - 3] = 32
+        pieces.append(codes.astype("<u4").tobytes().decode("utf-32-le").encode())
+    return b"".join(pieces)
 
 
 def text_words(text: bytes | None) -> np.ndarray:
-    """Hashes of the words (runs of letters and digits, without case) of a text."""
-    return word_hashes((text or b"").translate(LOWER), WORD_BYTES)[0]
+    """Hashes of the words of a text: runs of letters and digits, without case.
+
+    In scripts written without spaces, every character is a word.
+    """
+    text = text or b""
+    return word_hashes(text.translate(LOWER) if text.isascii() else _spaced(text.decode("utf-8", "replace").lower()), WORD_BYTES)[0]
 
 
-def masked_windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and hashes of all windows under all masks."""
-    found = [windows(words, mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
+def masked_windows(words: np.ndarray, lengths: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and hashes of all windows under all masks, and of all runs of ``lengths`` words."""
+    found = [windows(words, mask) + np.uint64(k) for k, mask in enumerate(MASKS)] + [windows(words, tuple(range(n))) for n in lengths]
     return np.concatenate([np.arange(len(x)) for x in found]), np.concatenate(found)
 
 
@@ -69,7 +109,7 @@ def item_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [text_words(x.as_py()) for x in batch.column("text")]
-        hits = [masked_windows(x) for x in words]
+        hits = [masked_windows(x, [len(x)] if 0 < len(x) < len(MASKS[0]) else []) for x in words]
         lists = [[w.view(np.int64) for w in words], [p for p, _ in hits], [h.view(np.int64) for _, h in hits]]
         yield pa.RecordBatch.from_arrays([batch.column("item_id"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], names=["item_id", "item", "at", "hash"])
 
@@ -107,13 +147,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     overlap, ``n_equal`` (words that are the same) and ``item_words`` (length of the item). An
     overlap has 13 words or more, or the whole of a shorter item, or at least 80 % of an item's
     words are equal in their places. Of items with the same text the
-    smallest id stands for all. Items under 8 words are too short to tell from chance and match
-    nothing. Rows without id or text are left out, repeated rows count once.
+    smallest id stands for all. Items under 8 words are found where all their words follow each
+    other, so an item of one common word is found in every document that has it. Items without
+    words match nothing. Rows without id or text are left out, repeated rows count once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy(F.col("text").cast("binary").alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     items = stash(items.mapInArrow(_items, "item_id long, item array<long>, at array<long>, hash array<long>"), "items")
     index = stash(items.select("item_id", F.explode(F.arrays_zip("at", "hash")).alias("x")).select("item_id", F.col("x.at").alias("item_at"), "x.hash"), "index")
     shared = docs.sparkSession.sparkContext.broadcast(_filter(index))
+    short = [r["n"] for r in items.select(F.size("item").alias("n")).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect()]
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -121,7 +163,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 words = text_words(text.as_py())
-                at, hashes = masked_windows(words)
+                at, hashes = masked_windows(words, short)
                 for probe in (0, 1):
                     bit = _bits(hashes, probe)
                     on = table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1

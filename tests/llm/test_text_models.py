@@ -55,7 +55,7 @@ def test_benchmark_items_with_replaced_words(spark):
     rows = [(k, " ".join(x).upper() + ".") for k, x in docs] + [(7, None), (8, ""), (0, " ".join(docs[0][1]))]
     benchmark = [(k, " ".join(x)) for k, x in enumerate(items)] + [(9, " ".join(items[0])), (None, "x"), (10, None), (11, "")]
     found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (5, 4)}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 4)}
     assert next(r["start_word"] for r in found if r["doc_id"] == 0) == 30
     empty = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), empty).count() == 0
@@ -67,3 +67,11 @@ def test_short_items_with_words_replaced_near_their_ends(spark):
     docs = [(1, f"before {item('a', 15, 4)} after"), (2, item("b", 20, 4, 17)), (3, " ".join(item("c", 20).split()[:12]))]
     found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
     assert {tuple(r) for r in found} == {(1, 1, 1, 15, 14, 15), (2, 2, 0, 20, 18, 20)}
+
+
+def test_items_in_scripts_without_spaces_and_of_few_words(spark):
+    benchmark = {1: "水在标准大气压下的沸点是多少摄氏度?", 2: "日本で一番高い山の名前は何ですか。", 3: "เมืองหลวงของประเทศไทยคืออะไร", 4: "Who wrote Faust?", 5: "Größe: «zwölf» Äpfel", 6: "?!"}
+    docs = {1: f"问题:{benchmark[1]}答案是一百。", 2: f"「{benchmark[2]}」富士山", 3: f"ถาม{benchmark[3]} กรุงเทพ", 4: "So, who wrote “Faust”, then?", 5: "GRÖSSE, größe zwölf äpfel", 6: "水在夏天很温暖。 Faust wrote who?!"}
+    found = benchmark_overlaps(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(benchmark.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(1, 6)}
+    assert all(r["n_equal"] == r["item_words"] for r in found)
