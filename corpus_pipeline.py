@@ -19,46 +19,58 @@ from gridseries.llm.tables import stash
 from gridseries.session import read_table
 
 
+#: A benchmark item costs a document its place if this many words of it stand there in a row, or
+#: if it makes up this share of the document's words. Shorter items are found in ordinary prose.
+LEAK_WORDS = 8
+LEAK_SHARE = 0.5
+
+
+def _boxed(docs: DataFrame) -> DataFrame:
+    """Each row's columns in one struct ``row``, so that no name of theirs can clash, beside the text."""
+    return docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "text")
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_id``, written out so that every later read finds the same ids."""
-    return stash(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    """``docs``, boxed, with a unique ``row_id``; written out so that every later read finds the same ids."""
+    return stash(_boxed(docs).drop("text").withColumn("row_id", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.withColumn("own_text", F.col("text")), model)
-    return scored.where("score < 0.5").withColumn("text", F.col("own_text")).select(docs.columns)
+    return toxicity.score_toxicity(_boxed(docs), model).where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, one with the smallest doc_id."""
     rows = _numbered(docs)
-    groups = near_duplicates.near_duplicates(rows, "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
-    groups = stash(groups.join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    groups = near_duplicates.near_duplicates(rows.select("row_id", "row.text"), "row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    groups = stash(groups.join(rows.select("row_id", "row.doc_id"), "row_id"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
     kept = groups.groupBy("component_id").agg(first.alias("row_id"))
     repeated = stash(groups.join(kept, "row_id", "left_anti").select("row_id"), "repeated")
-    return rows.join(repeated, "row_id", "left_anti").select(docs.columns)
+    return rows.join(repeated, "row_id", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or a long part of one."""
+    """Drop documents that hold a long part of a benchmark item, or hardly anything but an item."""
     rows = _numbered(docs)
-    texts = rows.select(F.col("row_id").alias("doc_id"), "text")
-    leaks = decontamination.benchmark_overlaps(texts, read_table(spark, sf_dir, "benchmark"))
+    found = decontamination.benchmark_overlaps(rows.select(F.col("row_id").alias("doc_id"), "row.text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = found.where((F.col("n_words") >= LEAK_WORDS) | (F.col("n_words") >= LEAK_SHARE * F.col("doc_words")))
     leaks = stash(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "leaks")
-    return rows.join(leaks, "row_id", "left_anti").select(docs.columns)
+    return rows.join(leaks, "row_id", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and bring ``n_chars`` up to date."""
-    found = stash(secrets.scan_secrets(docs).where("size(spans) > 0").groupBy("blob").agg(F.first("spans").alias("secret_spans")), "secrets")
-    marked = docs.withColumn("blob", F.sha2("text", 256)).join(found, "blob", "left")
-    held = F.col("secret_spans").isNotNull()
-    text = F.when(held, secrets.redact(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
+    found = secrets.scan_secrets(docs).where("size(spans) > 0").dropDuplicates(["blob"])
+    parts = stash(secrets.clean_parts(found), "secrets")
+    marked = _boxed(docs).withColumn("blob", F.sha2("text", 256)).join(parts, "blob", "left")
+    text = F.when(F.col("parts").isNotNull(), secrets.redact(F.col("text"), F.col("parts"))).otherwise(F.col("text"))
+    size = F.when(F.col("parts").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
     done = marked.withColumn("text", text)
-    return done.withColumn("n_chars", F.when(held, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": size}
+    return done.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ REPLACED = -3
 #: An item also counts as found when this share of all its words is equal at one alignment.
 ITEM_SHARE = 0.8
 FILTER_BITS = 26
+COLUMNS = ("doc_id", "item_id", "start_word", "n_words", "n_equal", "item_words", "doc_words")
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 #: Code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Javanese,
@@ -135,8 +136,8 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, item = doc.values.to_numpy(), item.values.to_numpy()
             found = [x for x in (item_overlap(doc, item, shift) for shift in shifts.as_py()) if x]
             if found:
-                rows.append((doc_id.as_py(), item_id.as_py(), *max(found, key=lambda x: (x[2], -x[0])), len(item)))
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 6)], names=["doc_id", "item_id", "start_word", "n_words", "n_equal", "item_words"])
+                rows.append((doc_id.as_py(), item_id.as_py(), *max(found, key=lambda x: (x[2], -x[0])), len(item), len(doc)))
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * len(COLUMNS))], names=list(COLUMNS))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns one row per document
     and item found in it: ``doc_id``, ``item_id``, ``start_word`` and ``n_words`` of the longest
-    overlap, ``n_equal`` (words that are the same) and ``item_words`` (length of the item). An
+    overlap, ``n_equal`` (words that are the same), ``item_words`` and ``doc_words`` (lengths of both). An
     overlap has 13 words or more, or the whole of a shorter item, or at least 80 % of an item's
     words are equal in their places. Of items with the same text the
     smallest id stands for all. Items under 8 words are found where all their words follow each
@@ -178,6 +179,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     one = found.select("doc_id", F.explode(F.arrays_zip("at", "hash")).alias("x")).select("doc_id", F.col("x.at").alias("doc_at"), "x.hash")
     aligned = one.join(index, "hash").groupBy("doc_id", "item_id").agg(F.collect_set(F.col("doc_at") - F.col("item_at")).alias("shifts"))
     pairs = stash(aligned, "aligned").join(items.select("item_id", "item"), "item_id").join(found.select("doc_id", "doc"), "doc_id")
-    columns = ("doc_id", "item_id", "start_word", "n_words", "n_equal", "item_words")
-    overlaps = pairs.mapInArrow(_overlaps, ", ".join(f"{x} long" for x in columns))
-    return overlaps.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "start_word", "item_words")).alias("x")).select("doc_id", "item_id", "x.start_word", "x.n_words", "x.n_equal", "x.item_words")
+    overlaps = pairs.mapInArrow(_overlaps, ", ".join(f"{x} long" for x in COLUMNS))
+    best = overlaps.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "start_word", "item_words", "doc_words")).alias("x"))
+    return best.select("doc_id", "item_id", *(f"x.{c}" for c in COLUMNS[2:]))

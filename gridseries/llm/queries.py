@@ -11,10 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridseries.llm import bpe, decontamination, language, near_duplicates, secrets, sharding, similar_vectors, token_counts, toxicity, warc
+from gridseries.llm import bpe, decontamination, language, merkle, near_duplicates, secrets, sharding, similar_vectors, token_counts, toxicity, urls, warc
 from gridseries.session import read_table, run_dir
 
 TOKEN_LIMIT = 1024
+#: Hosts and paths whose verdict is known; the longest one that fits a page decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _part(column: str, of: int):
@@ -76,7 +78,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
     names = F.array(*(F.lit(name) for name, *_ in secrets.RULES))
     listed = F.array_join(F.transform("spans", lambda x: F.concat_ws(":", F.get(names, x["rule"]), x["start"].cast("string"), x["stop"].cast("string"))), ",")
-    counts = [F.size(F.filter("spans", lambda x, k=k: x["rule"] == k)).cast("long").alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.RULES)]
+    count = lambda rule: F.size(F.filter("spans", lambda x: x["rule"] == rule)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.RULES)]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
 
 
@@ -91,3 +94,22 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again, as counts and hashes."""
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return bpe.token_digests(read_table(spark, tables_dir, "documents"), ranks)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say of every page whether its URL is allowed or blocked, and by which rule."""
+    return read_table(spark, tables_dir, "pages").select("page_id", urls.judge_url("url", URL_RULES).alias("x")).select("page_id", "x.*")
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Check the texts that were received against the manifest of the documents.
+
+    ``docs`` has the columns of documents and ``received``, the text as it arrived. Each row's hash is
+    folded with its proof; the result is the root only if the text is the one that was listed.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select("doc_id", "source", merkle.row_hash(*fields, "text").alias("leaf"), merkle.row_hash(*fields, "received").alias("found"))
+    proven = merkle.manifest(rows, "source", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda x: F.concat(x["before"], x["after"])), "")
+    folded = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.folded_root("found", "proof").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -10,30 +10,14 @@ a third of all rows is ranked by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from gridseries.llm.tables import stash
+from gridseries.llm.ranks import ranked
 
 #: Hash ranges within each source, and stretches of the overall order, that are ranked apart.
 RANGE_BITS = 12
 
 
-def _ranked(df: DataFrame, group: str | None, part: Column, order: list[Column]) -> DataFrame:
-    """Add ``rank`` (from 0) by ``part``, then ``order``, and ``total``, both within ``group``."""
-    keys = [group] if group else []
-    df = stash(df.withColumn("part", part), "ranges")
-    counts = df.groupBy(*keys, "part").agg(F.count("*").alias("n"))
-    within = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    before = within.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*(F.col(k).alias(f"of_{k}") for k in keys), F.col("part").alias("of_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), F.sum("n").over(within).alias("total"))
-    place = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(*order)) - 1
-    same = F.col("part") == F.col("of_part")
-    for k in keys:
-        same &= F.col(k).eqNullSafe(F.col(f"of_{k}"))
-    joined = df.withColumn("place", place).join(stash(starts, "starts"), same)
-    return joined.withColumn("rank", F.col("start") + F.col("place")).drop("part", "place", "start", "of_part", *(f"of_{k}" for k in keys))
-
-
 def interleave(rows: DataFrame, source_col: str = "source", id_col: str = "doc_id", shards: int = 8, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
@@ -45,11 +29,11 @@ def interleave(rows: DataFrame, source_col: str = "source", id_col: str = "doc_i
     kept = [c for c in rows.columns if c not in ("shard", "slot") and not c.startswith("_")]
     own = rows.select(F.struct(*kept).alias("row"), F.col(source_col).alias("stratum"), F.xxhash64(F.lit(seed), id_col).alias("hash"), F.xxhash64(*kept).alias("tie"))
     part = (F.shiftright("hash", 64 - RANGE_BITS) + (1 << RANGE_BITS) // 2).cast("int")
-    ranked = _ranked(own, "stratum", part, [F.col("hash"), F.col("tie")])
+    placed = ranked(own, "stratum", part, [F.col("hash"), F.col("tie")])
     shift = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(1 << 20)) / (1 << 20)  # else small sources would all start together
-    placed = ranked.withColumn("fraction", (F.col("rank") + shift) / F.col("total")).drop("rank", "total")
+    placed = placed.withColumn("fraction", (F.col("rank") + shift) / F.col("total")).drop("rank", "total")
     order = [F.col(c) for c in ("fraction", "hash", "tie")]
-    spread = _ranked(placed, None, F.least(F.floor(F.col("fraction") * (1 << RANGE_BITS)), F.lit((1 << RANGE_BITS) - 1)).cast("int"), order)
+    spread = ranked(placed, None, F.least(F.floor(F.col("fraction") * (1 << RANGE_BITS)), F.lit((1 << RANGE_BITS) - 1)).cast("int"), order)
     shard = F.expr(f"cast((rank * {shards}) div total as int)")
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
     return spread.withColumn("shard", shard).select("row.*", "shard", (F.col("rank") - first).alias("slot"))

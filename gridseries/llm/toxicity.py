@@ -20,7 +20,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from gridseries.llm.tables import stash
 from gridseries.llm.texthash import word_hashes
 
 TRAIN_ROWS = 16_000
@@ -70,8 +72,32 @@ def _votes(text: bytes | None) -> list[int]:
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [x.as_py() for x in batch.column("text")]
-        features = pa.array([document_features(x).tobytes() for x in texts], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), features, pa.array([_votes(x) for x in texts], pa.list_(pa.int32()))], names=["toxic", "features", "votes"])
+        lists = [[document_features(x).astype(np.int64) for x in texts], [_votes(x) for x in texts]]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("toxic"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], names=["row", "toxic", "features", "votes"])
+
+
+def _telling(sample: DataFrame, toxic: DataFrame, folds: int) -> pa.Table:
+    """Features of each row of ``sample``, without those that no lexicon can take.
+
+    ``toxic`` holds a label for every ``row``. A feature's toxic and clean rows are counted over all
+    rows but those of one fold, for each of ``folds`` folds in turn (or over all rows, if that is 1).
+    It stays if any of these counts passes the tests of ``mine_lexicon``, where hits only ever fall.
+    What is left is a small part, so that training fits into memory.
+    """
+    rows = sample.select("row", "features").join(toxic, "row")
+    others = [F.lit(True) if folds == 1 else F.pmod("row", F.lit(folds)) != k for k in range(folds)]
+    count = lambda k, label: F.count(F.when(others[k] & (F.col("toxic") == label), 1))
+    base = toxic.agg(*(F.avg(F.when(others[k], F.col("toxic"))) for k in range(folds))).first()
+    found = rows.select("row", "toxic", F.explode("features").alias("feature"))
+    counts = found.groupBy("feature").agg(*(count(k, label).alias(f"n{k}{label}") for k in range(folds) for label in (0, 1)))
+    passes = F.lit(False)
+    for k in range(folds):
+        usual = min(max(base[k] or 0.0, 1e-6), 0.5)
+        n = F.col(f"n{k}0") + F.col(f"n{k}1")
+        share = F.least(F.greatest(F.col(f"n{k}1") / F.greatest(n, F.lit(1)), F.lit(1e-9)), F.lit(1 - 1e-9))
+        ratio = n * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+        passes |= (share / (1 - share) > 9.9 * usual / (1 - usual)) & (ratio > 0.99 * CERTAIN)
+    return found.join(counts.where(passes).select("feature"), "feature").select("row", "feature").toArrow()
 
 
 def label_model(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -123,67 +149,82 @@ def mine_lexicon(toxic: np.ndarray, row: np.ndarray, code: np.ndarray, n: int) -
     return picked
 
 
-def fit_classifier(toxic: np.ndarray, features: list[np.ndarray], given: np.ndarray) -> ToxicityModel:
-    """Label model and linear classifier from labels, features and the fixed voters' votes."""
-    row = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    names, code = np.unique(np.concatenate(features), return_inverse=True)
-    counts = np.bincount(code)
-    common = counts >= 2
-    row, code, names = row[common[code]], (np.cumsum(common) - 1)[code[common[code]]], names[common]
-    fold, votes = np.arange(len(toxic)) % 2, [given, (2 * toxic - 1)[:, None]]
-    mined = np.zeros((len(toxic), KINDS), int)
+def _coded(found: pa.Table, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers, feature numbers and the sorted features, in an order that never varies."""
+    row, feature = np.searchsorted(rows, found.column("row").to_numpy()), found.column("feature").to_numpy()
+    order = np.lexsort((feature, row))
+    names, code = np.unique(feature[order], return_inverse=True)
+    return row[order], code, names
+
+
+def _voted(toxic: np.ndarray, rows: np.ndarray, found: pa.Table, given: np.ndarray) -> np.ndarray:
+    """Posterior labels from the given ones, the fixed voters' votes and mined lexicons."""
+    row, code, names = _coded(found, rows)
+    fold, mined = rows % 2, np.zeros((len(rows), KINDS), int)
     for half in (0, 1):  # the lexicons that vote on one half are mined from the other
-        other = fold[row] != half
-        lexicon = mine_lexicon(toxic[fold != half], row[other] // 2, code[other], len(names))
-        strong = ~other & lexicon[code]
+        other, seat = fold != half, np.cumsum(fold != half) - 1
+        learn = other[row]
+        lexicon = mine_lexicon(toxic[other], seat[row[learn]], code[learn], len(names))
+        strong = ~learn & lexicon[code]
         mined[row[strong], names[code[strong]] % 8] = 1
-    belief = label_model(np.hstack([*votes, mined]))
+    return label_model(np.hstack([given, (2 * toxic - 1)[:, None], mined]))
+
 
+def fit_classifier(belief: np.ndarray, rows: np.ndarray, found: pa.Table, sizes: np.ndarray) -> ToxicityModel:
+    """Linear classifier over a lexicon mined from the posterior labels ``belief``.
+
+    ``found`` lists which of ``rows`` holds which feature, ``sizes`` how many features each row has.
+    """
+    row, code, names = _coded(found, rows)
     use = mine_lexicon(np.round(belief), row, code, len(names))
     chosen = use[code]
     row, code, names = row[chosen], (np.cumsum(use) - 1)[code[chosen]], names[use]
     balance = np.where(belief > 0.5, np.clip(0.2 / max(belief.mean(), 1e-3), 1, 5), 1.0)
-    long = np.log1p([len(x) for x in features]) / 10
+    long = np.log1p(sizes) / 10
     weights = np.concatenate([np.zeros(len(names)), [-2.0, 0.0]])
     size = np.zeros(len(weights))
     for _ in range(400):  # gradient steps, each scaled by its past sizes
-        total = np.bincount(row, weights[code], len(toxic)) + weights[-2] + weights[-1] * long
+        total = np.bincount(row, weights[code], len(rows)) + weights[-2] + weights[-1] * long
         error = balance * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - belief)
         slope = np.concatenate([np.bincount(code, error[row], len(names)), [error.sum(), error @ long]]) + SHRINK * weights
         size += slope**2
         weights -= 0.3 * slope / np.sqrt(size + 1e-9)
-    return ToxicityModel(names, weights[:-2], float(weights[-2]), float(weights[-1]) / 10)
+    return ToxicityModel(names.astype(np.uint32), weights[:-2], float(weights[-2]), float(weights[-1]) / 10)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit a model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     ``usable`` says which rows of ``labels`` may be learned from. Without any labelled text the
-    model knows the listed insults alone.
+    model knows the listed insults alone. Rows that are equal in id, text and label count once.
+    The same tables give the same model, whatever the number of tasks.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labels = labels if usable is None else labels.where(usable)
     order = F.xxhash64("doc_id")
     picked = [labels.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(rows // 2) for t in (0, 1)]
     texts = docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("toxic", "text")
-    found = sample.mapInArrow(_training_rows, "toxic int, features binary, votes array<int>").toArrow()
-    toxic = found.column("toxic").to_numpy().astype(float)
-    features = [np.frombuffer(x.as_py(), np.uint32) for x in found.column("features")]
+    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select(F.xxhash64("doc_id", "text", "toxic").alias("row"), "toxic", "text")
+    columns = "row long, toxic int, features array<long>, votes array<long>"
+    sample = stash(sample.mapInArrow(_training_rows, columns).dropDuplicates(["row"]), "toxicity-sample")
+    known = sample.select("row", "toxic", "votes", F.size("features").alias("n")).orderBy("row").toArrow()
+    number, toxic = known.column("row").to_numpy(), known.column("toxic").to_numpy().astype(float)
     insults = np.unique([x for words in INSULTS.values() for x in document_features(words.encode()) if x % 8 == 0])
     if not toxic.any():
         return ToxicityModel(insults, np.full(len(insults), 4.0), -2.0)
-    order = np.lexsort([[hash(x.tobytes()) for x in features]])  # any order of rows that is not that of the tasks
-    return fit_classifier(toxic[order], [features[k] for k in order], np.array(found.column("votes").to_pylist())[order])
+    given = np.array(known.column("votes").to_pylist())
+    belief = _voted(toxic, number, _telling(sample, sample.select("row", "toxic"), 2), given)
+    posterior = docs.sparkSession.createDataFrame(pa.table({"row": number, "toxic": np.round(belief).astype(np.int32)}))
+    return fit_classifier(belief, number, _telling(sample, posterior, 1), known.column("n").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1) to ``doc_id`` and whatever else ``docs`` holds beside ``text``.
+    """Add ``score`` (0 to 1) to whatever ``docs`` holds beside ``text``; another ``score`` goes.
 
     A text that is null, empty or without known words gets the score of a text that says nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [x for x in docs.columns if x != "text"]
+    kept = [x for x in docs.columns if x not in ("text", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -197,5 +238,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 scores.append(1 / (1 + np.exp(-np.clip(model.weights[known].sum() + model.bias + model.length * np.log1p(len(own)), -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), pa.array(scores, pa.float64())], names=[*kept, "score"])
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
-    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(score, f"{types}, score double")
+    schema = StructType([*(docs.schema[x] for x in kept), StructField("score", DoubleType())])
+    return docs.select(*kept, F.col("text").cast("binary").alias("text")).mapInArrow(score, schema)

@@ -52,3 +52,19 @@ def test_every_text_is_redacted_at_its_own_secrets(spark):
     found = corpus_pipeline.redact_secrets(spark, docs, "").collect()
     clean = [(k, after or before) for (k, before), after in texts.items()]
     assert sorted(map(repr, ((r["doc_id"], r["text"], r["n_chars"]) for r in found))) == sorted(repr((k, t, len(t or ""))) for k, t in clean)
+
+
+def test_extra_columns_of_any_name_survive(spark, tmp_path):
+    """Columns that the stages use inside, filled with made-up values."""
+    names = ["score", "own_text", "blob", "row_id", "row", "parts", "spans", "component_id", "a b"]
+    table(spark, tmp_path, "labels", [], "doc_id long, toxic int")
+    table(spark, tmp_path, "benchmark", [(1, "Yes."), (2, "a whole item")], "item_id long, text string")
+    schema = DOCS + "".join(f", `{x}` string" for x in names)
+    rows = [(1, "yes, this one stays", 19, *names), (2, "a whole item!", 13, *names), (None, None, 0, *names)]
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        left = [r for r in rows if r[0] != 2 or name != "benchmark decontamination"]
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(left, key=repr), name
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []

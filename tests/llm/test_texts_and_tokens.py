@@ -58,8 +58,20 @@ def test_secrets_and_their_ledger(spark, tmp_path):
     again = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in secrets.scan_secrets(more, ledger).collect()}
     assert again == found | {8: [(0, 1, 20)], None: five}
     assert spark.read.parquet(ledger).count() == 6
-    clean = secrets.scan_secrets(docs, ledger).join(docs.select("doc_id", "text"), "doc_id").select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("text"))
-    assert {r["doc_id"]: r["text"] for r in clean.collect()}[1] == "é😀 [SECRET]' and [SECRET]"
+    parts = secrets.clean_parts(secrets.scan_secrets(docs, ledger).where("doc_id IN (1, 5)"))
+    clean = docs.withColumn("blob", F.sha2("text", 256)).join(parts, "blob").select("doc_id", secrets.redact(F.col("text"), F.col("parts")).alias("text"))
+    assert {r["doc_id"]: r["text"] for r in clean.where("doc_id < 6").collect()} == {1: "é😀 [SECRET]' and [SECRET]", 5: f"[SECRET] {run[:20]} [SECRET]"}
+
+
+def test_many_secrets_in_one_text(spark):
+    """Thousands of made-up credentials take no more than a moment, and a byte order mark is kept."""
+    text = "".join(f"\ufeffé{k} token=abcdef{k:06}\n" for k in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secrets.scan_secrets(docs)
+    spans = found.first()["spans"]
+    assert len(spans) == 20_000 and all(text[s["start"] : s["stop"]] == f"token=abcdef{k:06}" for k, s in enumerate(spans))
+    clean = docs.crossJoin(secrets.clean_parts(found)).select(secrets.redact(F.col("text"), F.col("parts"))).first()[0]
+    assert clean == "".join(f"\ufeffé{k} [SECRET]\n" for k in range(20_000))
 
 
 def test_shards_hold_the_mixture(spark):
