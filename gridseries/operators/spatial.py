@@ -10,6 +10,7 @@ with the polygons' perimeter (in cells), not with their area times their number.
   (the exact area under a line clipped to a cell); rows below an edge piece receive its full
   height, which a running sum down each column delivers; a run of rows that no sloped edge
   touches takes the running sum as its weight (1 inside, a fraction beside a vertical edge).
+  Cells that several polygons of a zone share take the area of their union instead.
 
 All geometry is planar in lon/lat degrees.
 """
@@ -21,6 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridseries.functions.planar import covered_share
+from gridseries.operators.joins import join_null_safe
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -162,12 +166,58 @@ def _strip_mean(v1: Column, v2: Column, h: float) -> Column:
     )
 
 
+def distinct_polygons(regions: DataFrame, key_cols: list[str]) -> DataFrame:
+    """One row per key and different polygon: key_cols, ``polygon`` (an id made from its vertices)
+    and ``geometry``, which holds that polygon alone."""
+    each = regions.select(*key_cols, F.explode("geometry").alias("rings"))
+    each = each.withColumn("polygon", F.xxhash64("rings")).dropDuplicates([*key_cols, "polygon"])
+    return each.select(*key_cols, "polygon", F.array("rings").alias("geometry"))
+
+
+def edges_in_cells(cells: DataFrame, polygons: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
+    """Add ``edges`` to ``cells`` (key_cols, cx, cy, polygons): all edges that the listed polygons
+    have in the cell's row, in units of the cell (see ``covered_share``)."""
+    g = grid
+    edges = polygon_edges(polygons, [*key_cols, "polygon"]).filter(F.col("y1") != F.col("y2"))
+    row = [F.floor((_lit(g.y0) - f("y1", "y2")) / g.dy).cast("int") for f in (F.greatest, F.least)]
+    edges = edges.select(
+        *key_cols, "polygon", "x1", "y1", "x2", "y2",
+        F.explode(F.sequence(_clamp(row[0], -1, g.ny), _clamp(row[1], -1, g.ny))).alias("cy"),
+    )
+    wanted = cells.select(*key_cols, "cx", "cy", F.explode("polygons").alias("polygon"))
+    found = join_null_safe(wanted, edges, [*key_cols, "polygon", "cy"])
+    x = [((F.col(c) - g.x0) / g.dx - F.col("cx")).alias(c) for c in ("x1", "x2")]
+    y = [((_lit(g.y0) - F.col(c)) / g.dy - F.col("cy")).alias(c) for c in ("y1", "y2")]
+    edge = F.struct("polygon", x[0], y[0], x[1], y[1])
+    return found.groupBy(*key_cols, "cx", "cy").agg(F.collect_list(edge).alias("edges"))
+
+
 def coverage_weights(regions: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
-    """Fraction of each cell's area inside the key's polygons (holes excluded).
+    """Fraction of each cell's area inside any of the key's polygons, each without its own holes.
 
-    Returns key_cols, grid_id, cx, cy, weight with 1e-9 < weight <= 1. Polygons of one key
-    add up; where they overlap, the weight is capped at 1.
+    Returns key_cols, grid_id, cx, cy, weight with 1e-9 < weight <= 1. Most cells belong to one
+    polygon of a key, or are filled by one. Only where several polygons share a cell are their
+    edges gathered to find the area of their union, so overlaps count once.
     """
+    cells = covered_cells(regions, key_cols, grid)
+    shared = (F.size("polygons") > 1) & (F.col("weight") < 1 - 1e-9)
+    polygons = distinct_polygons(regions, key_cols)
+    union = edges_in_cells(cells.filter(shared), polygons, key_cols, grid)
+    union = union.select(*key_cols, "cx", "cy", covered_share(F.col("edges")).alias("weight"))
+    weights = cells.filter(~shared).drop("polygons").unionByName(union.filter("weight > 1e-9"))
+    return weights.select(*key_cols, F.lit(grid.grid_id).alias("grid_id"), "cx", "cy", F.least("weight", F.lit(1.0)).alias("weight"))
+
+
+def covered_cells(regions: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
+    """Cells that the key's polygons touch: key_cols, cx, cy, ``polygons`` (ids) and ``weight``, the
+    share of the cell that the largest of them covers."""
+    polygons = distinct_polygons(regions, key_cols)
+    each = _polygon_weights(polygons, [*key_cols, "polygon"], grid)
+    return each.groupBy(*key_cols, "cx", "cy").agg(F.max("weight").alias("weight"), F.collect_list("polygon").alias("polygons"))
+
+
+def _polygon_weights(regions: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
+    """Fraction of each cell's area inside each key's one polygon: key_cols, cx, cy, weight."""
     g = grid
     h = g.dy
     edges = polygon_edges(regions, key_cols).filter(
@@ -255,7 +305,6 @@ def coverage_weights(regions: DataFrame, key_cols: list[str], grid: Grid) -> Dat
     out = boundary.unionByName(interior).filter(F.col("weight") > 1e-9)
     return out.select(
         *key_cols,
-        F.lit(g.grid_id).alias("grid_id"),
         F.col("cx").cast("int").alias("cx"),
         F.col("cy").cast("int").alias("cy"),
         F.least(F.col("weight"), F.lit(1.0)).alias("weight"),
