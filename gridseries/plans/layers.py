@@ -40,7 +40,7 @@ def select_counties(region_shapes: DataFrame, state: str) -> DataFrame:
 
 
 def county_select(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    """Counties of ``state`` (default: the home state, the one with most counties)."""
+    """Counties of ``state`` (default: the home state, that of the county with the smallest id)."""
     shapes = _shapes(spark, tables_dir)
     return select_counties(shapes, state if state is not None else home_state(shapes))
 

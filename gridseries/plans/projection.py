@@ -59,7 +59,7 @@ def projection_means(
 
 def projection_series(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Monthly projection means per region; counties of ``state`` (default: the layer's home
-    state, the one with most counties). Published as ``{region_type}.csv`` per region kind and
+    state, that of the county with the smallest id). Published as ``{region_type}.csv`` per region kind and
     appended to ``future.{region_type}`` unless a key repeats or is already stored."""
     from gridseries.plans.publish import PROJECTION_CSV, fresh_store, publish
 

@@ -35,7 +35,7 @@ def export_series(stored: DataFrame, out_dir: str) -> DataFrame:
     for cols, sub in ((HISTORY_CSV, "historical"), (PROJECTION_CSV, "future")):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
         # Any mark that no field holds tells missing fields from quoted empty ones.
-        df = spark.read.options(**CSV_OPTIONS, enforceSchema=False, nullValue="\0").schema(schema).csv(f"{out_dir}/{sub}/*")
+        df = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=True, nullValue="\0").schema(schema).csv(f"{out_dir}/{sub}/*")
         df = df.withColumn("file_name", F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1))
         for c in ("model", "scenario"):
             if c not in cols:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from gridseries.functions.dates import layer_name_date, month_start
 from gridseries.functions.harmonize import GRIDDED_SUM_VARIABLES, satellite_is_mean
 from gridseries.functions.names import daily_variable
 from gridseries.operators.store import SeriesStore
-from gridseries.plans.loads import accepted_lines, assess_batches, parse_batches
+from gridseries.plans.loads import assess_batches, delivered_files, parse_batches
 from gridseries.plans.staged import harmonized_rows, product_file_pattern
 from gridseries.operators.temporal import distinct_days
-from gridseries.session import read_table, run_dir
+from gridseries.session import cut_lineage, read_table, run_dir
 from gridseries.sources.tiles import explode_cells
 
+# What became of each delivered file, and the round in which it was judged.
+VERDICT = "batch_id bigint, file_name string, schema_name string, table_name string, data_lines bigint, status string, reason string, round string"
+
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -117,40 +122,58 @@ def streaming_satellite_monthly(spark: SparkSession, tables_dir: str, out_dir: s
     return cur.select("region_type", "name", "id", "variable", "date", value.alias("value"))
 
 
-def streaming_guarded_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def complete_files(lines: DataFrame) -> DataFrame:
+    """Files whose lines have arrived without a gap from the header on."""
+    files = lines.groupBy("batch_id").agg(F.max("line_no").alias("last"), F.count("*").alias("lines"))
+    return files.filter("last = lines").select("batch_id")
+
+
+def streaming_guarded_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None, store: SeriesStore | None = None) -> DataFrame:
     """Delivered series files appended as they arrive, each accepted or rejected whole.
 
-    Lines stream into a staging folder; when the stream has caught up, the files not assessed
-    yet are assessed in batch_id order against the store, accepted files are appended, and
-    only then is the outcome recorded, so a restart never appends a file twice (an appended
-    but unrecorded file would now clash with the store and be rejected).
+    Lines stream into a staging folder. When the stream has caught up, complete files that were not
+    judged before are judged in batch_id order against the store. The verdicts are recorded first,
+    then accepted files are appended under the number of that round, which the store commits with
+    them. A run that finds recorded files not yet in the store appends them, so that a stop at any
+    point neither loses nor repeats a row. Start again with the same ``out_dir`` to go on. Without a
+    store, one is kept there, seeded from the stored series. Returns all lines accepted so far.
     """
     out_dir = out_dir or run_dir(spark, "stream-guarded-append")
-    lines = _stream(spark, tables_dir, "series_batch")
     query = (
-        lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+        _stream(spark, tables_dir, "series_batch").writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(_changes_sink(f"{out_dir}/staged"))
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    store = SeriesStore(spark, f"{out_dir}/store")
-    store.seed(read_table(spark, tables_dir, "stored_series"))
+    store = store or SeriesStore(spark, f"{out_dir}/store")
+    if store.is_empty():
+        store.seed(read_table(spark, tables_dir, "stored_series"))
     staged = spark.read.parquet(f"{out_dir}/staged/changes").drop("batch").dropDuplicates(["batch_id", "line_no"])
-    parsed = parse_batches(staged).cache()
-    stored = store.read_all()
-    out = None
-    for schema in ("future", "historical"):
-        verdicts = assess_batches(parsed, stored, schema).cache()
-        rows = accepted_lines(parsed, verdicts, schema)
-        for t in sorted(r[0] for r in rows.select("table_name").distinct().collect()):
-            store.append(schema, t, rows.filter(F.col("table_name") == t))
-        verdicts.write.mode("append").parquet(f"{out_dir}/outcomes")
-        part = rows.select(
-            "batch_id", "line_no", "schema_name", "table_name", "name", "id",
-            F.when(F.lit(schema == "future"), F.col("model")).alias("model"),
-            F.when(F.lit(schema == "future"), F.col("scenario")).alias("scenario"),
-            "variable", "date", "value",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    verdicts = f"{out_dir}/verdicts"
+    spark.createDataFrame([], VERDICT).write.mode("append").parquet(verdicts)
+    _append_judged(staged, spark.read.schema(VERDICT).parquet(verdicts), store)  # what a stop may have left
+
+    judged = spark.read.schema(VERDICT).parquet(verdicts)
+    new = staged.join(judged, "batch_id", "left_anti").join(complete_files(staged), "batch_id", "left_semi")
+    new = cut_lineage(new)
+    if new.limit(1).count():
+        parsed, files, stored = parse_batches(new), delivered_files(new), store.read_all()
+        found = assess_batches(parsed, files, stored, "future").unionByName(assess_batches(parsed, files, stored, "historical"))
+        found.withColumn("round", F.lit(uuid.uuid4().hex)).select(judged.columns).write.mode("append").parquet(verdicts)
+    judged = spark.read.schema(VERDICT).parquet(verdicts)
+    return _append_judged(staged, judged, store)
+
+
+def _append_judged(staged: DataFrame, judged: DataFrame, store: SeriesStore) -> DataFrame:
+    """Append the accepted files of every round that the store has not taken; return all their lines."""
+    loaded = judged.filter("status = 'loaded'")
+    rows = parse_batches(staged).join(loaded.select("batch_id", "round"), "batch_id")
+    target = ["round", "schema_name", "table_name"]
+    for load_id, schema, table in loaded.select(*target).distinct().collect():
+        part = F.struct(*target) == F.struct(F.lit(load_id), F.lit(schema), F.lit(table))
+        store.append(schema, table, rows.filter(part), load_id)
+    future = lambda c: F.when(F.col("schema_name") == "future", F.col(c)).alias(c)
+    return rows.select(
+        "batch_id", "line_no", "schema_name", "table_name", "name", "id", future("model"), future("scenario"), "variable", "date", "value"
+    )

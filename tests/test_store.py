@@ -30,14 +30,14 @@ def test_store_outlives_an_unfinished_commit_but_not_a_lost_folder(spark, tmp_pa
     (tmp_path / "store/versions/historical/blm/v0000000002").mkdir()
     store.append("historical", "blm", rows.withColumn("id", F.lit("2")))
     assert store.read("historical", "blm").count() == 2
-    folder = store._current("historical", "blm")[1][0].removeprefix("file:")
+    folder = store._current("historical", "blm")[0][0].removeprefix("file:")
     type(tmp_path)(folder).rename(tmp_path / "elsewhere")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         store.read("historical", "blm").count()
 
 
 def test_export_is_lossless_and_named_as_promised(spark, tmp_path):
-    names = [" Raven Park  ", 'The "Old" Mill', "a, b", "", None]
+    names = [" Raven Park  ", 'The "Old" Mill', "a, b", "", None, "two\nlines\r\n", "\\"]
     rows = spark.createDataFrame(history(*((n, str(k), "pr", float(k)) for k, n in enumerate(names))), SERIES)
     back = export_series(rows, str(tmp_path / "out")).collect()
     assert {r["id"]: r["name"] for r in back} == {str(k): n for k, n in enumerate(names)}
