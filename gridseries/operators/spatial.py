@@ -96,6 +96,14 @@ def centre_membership(regions: DataFrame, key_cols: list[str], grid: Grid) -> Da
     Returns key_cols, grid_id, cx, cy; one row per key and cell. Every cell whose centre is
     strictly inside is found; a centre exactly on an edge may go either way.
     """
+    spans = centre_spans(regions, key_cols, grid)
+    cx = F.explode(F.sequence("cx_lo", "cx_hi")).alias("cx")
+    return spans.select(*key_cols, F.lit(grid.grid_id).alias("grid_id"), cx, "cy")
+
+
+def centre_spans(regions: DataFrame, key_cols: list[str], grid: Grid) -> DataFrame:
+    """The cells of ``centre_membership`` as runs: key_cols, cy and the first and last column,
+    cx_lo and cx_hi. Runs of one key don't overlap."""
     g = grid
     edges = polygon_edges(regions, key_cols).filter(F.col("y1") != F.col("y2"))
     ymin, ymax = F.least("y1", "y2"), F.greatest("y1", "y2")
@@ -136,14 +144,10 @@ def centre_membership(regions: DataFrame, key_cols: list[str], grid: Grid) -> Da
         F.greatest(cx_lo, F.lit(0)).cast("int").alias("cx_lo"),
         F.least(cx_hi, F.lit(g.nx - 1)).cast("int").alias("cx_hi"),
     ).filter(F.col("cx_lo") <= F.col("cx_hi"))
-    cells = spans.select(
-        *key_cols,
-        F.explode(F.sequence("cx_lo", "cx_hi")).alias("cx"),
-        F.col("cy").cast("int").alias("cy"),
-    )
-    return cells.dropDuplicates([*key_cols, "cx", "cy"]).select(
-        *key_cols, F.lit(g.grid_id).alias("grid_id"), "cx", "cy"
-    )
+    # Polygons of one key may overlap: each run begins where those before it have ended.
+    before = Window.partitionBy(*key_cols, "cy").orderBy("cx_lo").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.greatest(F.col("cx_lo"), F.coalesce(F.max("cx_hi").over(before) + 1, F.col("cx_lo")))
+    return spans.select(*key_cols, F.col("cy").cast("int").alias("cy"), free.alias("cx_lo"), "cx_hi").filter("cx_lo <= cx_hi")
 
 
 def _strip_mean(v1: Column, v2: Column, h: float) -> Column:

@@ -3,10 +3,10 @@
 Order of steps: time first, then space. Each cell's month is rolled up from its days (a
 missing day voids the month), then the month is averaged over the zone's member cells.
 
-Plan: tile scan (filtered to '.nc', copies removed) -> posexplode -> partial aggregate by
-cell and month -> shuffle -> final aggregate -> equi-join to the per-grid membership
-(computed once from polygon edges) -> partial aggregate by zone -> shuffle -> final aggregate
--> pad zones without data -> attach zone names.
+Plan: tile scan (filtered to '.nc' and to blocks that hold cells of a zone, copies removed) ->
+explode of those cells -> partial aggregate by cell and month -> shuffle -> final aggregate ->
+equi-join to the per-grid membership (computed from polygon edges) -> partial aggregate by zone ->
+shuffle -> final aggregate -> pad zones without data -> attach zone names.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseries.functions.dates import layer_name_date
+from gridseries.functions.names import daily_variable
 from gridseries.operators.joins import join_null_safe
 from gridseries.operators.spatial import load_grids
 from gridseries.operators.store import SeriesStore
@@ -25,13 +27,9 @@ from gridseries.sources.tiles import daily_cells
 
 
 def _layer_dates(daily_tiles: DataFrame) -> DataFrame:
-    """grid_id, variable and date of every layer of the '.nc' files, from tile headers."""
-    from gridseries.functions.dates import layer_name_date
-    from gridseries.functions.names import daily_variable
-
+    """Variable and date of every layer of the '.nc' files, from tile headers."""
     nc = daily_tiles.filter(F.col("source_path").endswith(".nc"))
     return nc.select(
-        "grid_id",
         daily_variable("source_path").alias("variable"),
         layer_name_date("layer_name").alias("date"),
     )
@@ -47,6 +45,19 @@ def _grids_of(cells_source: DataFrame, grid_specs: DataFrame):
     return [grids[i] for i in sorted(ids)]
 
 
+def with_each(zones: DataFrame, times: DataFrame) -> DataFrame:
+    """Every zone with every row of ``times``, a list of variables and dates that the calendar bounds."""
+    listed = times.groupBy().agg(F.collect_set(F.struct(*times.columns)).alias("x"))  # one row
+    return zones.join(F.broadcast(listed)).withColumn("x", F.explode("x")).select(*zones.columns, "x.*")
+
+
+def zone_months(regions: DataFrame, daily_tiles: DataFrame, zone_cols: list[str]) -> DataFrame:
+    """Every zone, with its name, and every variable and month that some layer of a '.nc' file falls
+    in. Taken from the tile headers, so that no cell arrays are read and copies don't matter."""
+    zones = regions.select(*zone_cols).distinct() if "name" in zone_cols else zone_names(regions, zone_cols)
+    return with_each(zones, _layer_dates(daily_tiles).select("variable", F.trunc("date", "month").alias("date")).distinct())
+
+
 def gridded_history(
     daily_tiles: DataFrame,
     region_shapes: DataFrame,
@@ -55,6 +66,7 @@ def gridded_history(
     time_reducer=None,
     space_reducer="mean",
     weighted: bool = False,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly value per zone, variable and month present in the daily files.
 
@@ -64,33 +76,20 @@ def gridded_history(
     space_reducer reducer over member cells' non-NULL monthly values.
     weighted     weight cells by the fraction of their area inside the zone instead of the
                  centre rule (coverage-weighted mean; ``space_reducer`` is ignored).
+    months       read only the tiles of these variables and months; values of others are NULL.
 
     Every zone gets a row for every (variable, month) present, NULL when it has no value.
     """
     zone_cols = ["region_type", "id"] if zone_by == "id" else ["region_type", "name"]
     regions = zoned_regions(region_shapes, "history")
-    cells = daily_cells(daily_tiles)
-    months = cell_monthly(cells, time_reducer)
     grids = _grids_of(daily_tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
+    members = cut_lineage((weights_for if weighted else membership_for)(regions, zone_cols, grids))
+    cells = cell_monthly(daily_cells(daily_tiles, within=members, months=months), time_reducer)
     if weighted:
-        weights = weights_for(regions, zone_cols, grids)
-        values = zonal_weighted_mean(months, weights, zone_cols, ["variable", "date"])
+        values = zonal_weighted_mean(cells, members, zone_cols, ["variable", "date"])
     else:
-        members = membership_for(regions, zone_cols, grids)
-        if zone_by == "name":
-            # Pool same-named regions: a cell counts once per zone.
-            members = members.dropDuplicates([*zone_cols, "grid_id", "cx", "cy"])
-        values = zonal_reduce(months, members, zone_cols, ["variable", "date"], space_reducer)
-    zones = zone_names(regions, zone_cols) if zone_by == "id" else regions.select(*zone_cols).distinct()
-    # Every zone pairs with every (variable, month) found in the files of its grid. The grid
-    # id is the join key, so this is an equi-join of the zone list with the month list.
-    # Taken from the tile headers (no cell arrays read, no copies to remove): a month is
-    # present when some layer of a '.nc' file falls in it.
-    var_months = _layer_dates(daily_tiles).select(
-        "grid_id", "variable", F.trunc("date", "month").alias("date")
-    ).distinct()
-    grid_ids = F.array(*[F.lit(g.grid_id) for g in grids])
-    frame = zones.withColumn("grid_id", F.explode(grid_ids)).join(var_months, "grid_id")
+        values = zonal_reduce(cells, members, zone_cols, ["variable", "date"], space_reducer)
+    frame = zone_months(regions, daily_tiles, zone_cols)
     out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")
     if zone_by == "id":
         return out.select("region_type", "name", "id", "variable", "date", "value")
@@ -121,15 +120,21 @@ def historical_series_refresh(spark: SparkSession, tables_dir: str, store: Serie
     """Append the regional months that ``store`` lacks and return them; stored months stay.
 
     Without a store, a new one is seeded from the stored series. A month is stored if its table
-    has a row with the same id, variable and date, where a missing id equals a missing id.
+    has a row with the same id, variable and date, where a missing id equals a missing id. Which
+    months are missing follows from tile headers; only tiles of those variables and months are read.
     """
     from gridseries.plans.publish import append_by_kind, fresh_store
 
     store = store or fresh_store(spark, tables_dir, "historical-refresh")
-    rows = gridded_history(*_tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs"))
+    tiles, shapes, specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
     key = ["region_type", "id", "variable", "date"]
-    stored = store.read_all().filter("schema_name = 'historical'").withColumnRenamed("table_name", "region_type")
-    new = cut_lineage(join_null_safe(rows, stored.select(*key).distinct(), key, "left_anti"))
+    stored = store.read_all().filter("schema_name = 'historical'").withColumnRenamed("table_name", "region_type").select(*key)
+    frame = zone_months(zoned_regions(shapes, "history"), tiles, ["region_type", "id"])
+    missing = cut_lineage(join_null_safe(frame, stored, key, "left_anti"))
+    if not missing.limit(1).count():
+        return missing.select("region_type", "name", "id", "variable", "date", F.lit(None).cast("double").alias("value"))
+    rows = gridded_history(tiles, shapes, specs, months=missing.select("variable", "date").distinct())
+    new = cut_lineage(join_null_safe(rows, missing.select(*key), key, "left_semi"))
     failed = {k: v for k, v in append_by_kind(new, "historical", store).items() if v != "appended"}
     if failed:
         raise ValueError(f"months not appended: {failed}")
@@ -179,14 +184,12 @@ def annual_climate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     tiles, shapes, specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
     zone = ["region_type", "id"]
     regions = zoned_regions(shapes, "history")
-    members = membership_for(regions, zone, _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), specs))
-    values = zonal_reduce(cell_extremes(daily_cells(tiles)), members, zone, ["variable", "year"])
+    members = cut_lineage(membership_for(regions, zone, _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), specs)))
+    values = zonal_reduce(cell_extremes(daily_cells(tiles, within=members)), members, zone, ["variable", "year"])
     named = F.array(*[F.struct(F.lit(k).alias("variable"), F.lit(v).alias("source")) for k, v in EXTREME_SOURCES.items()])
     years = _layer_dates(tiles).select(F.col("variable").alias("source"), F.year("date").alias("year")).distinct()
-    present = years.withColumn("x", F.explode(named)).filter("x.source = source")
-    frame = present.groupBy().agg(F.collect_set(F.struct("x.variable", "year")).alias("x"))  # one row, four entries a year
-    zones = zone_names(regions, zone).join(F.broadcast(frame)).withColumn("x", F.explode("x")).select(*zone, "name", "x.*")
-    out = join_null_safe(zones, values, [*zone, "variable", "year"], "left")
+    present = years.withColumn("x", F.explode(named)).filter("x.source = source").select("x.variable", "year")
+    out = join_null_safe(with_each(zone_names(regions, zone), present), values, [*zone, "variable", "year"], "left")
     return out.select("region_type", "name", "id", "variable", "year", "value")
 
 
@@ -229,14 +232,10 @@ def daily_zonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     tiles, shapes, grid_specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
     zone_cols = ["region_type", "id"]
     regions = zoned_regions(shapes, "history")
-    cells = daily_cells(tiles)
     grids = _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
-    members = membership_for(regions, zone_cols, grids)
-    values = zonal_reduce(cells, members, zone_cols, ["variable", "date"], "mean")
-    zones = zone_names(regions, zone_cols)
-    var_days = _layer_dates(tiles).select("grid_id", "variable", "date").distinct()
-    grid_ids = F.array(*[F.lit(g.grid_id) for g in grids])
-    frame = zones.withColumn("grid_id", F.explode(grid_ids)).join(var_days, "grid_id")
+    members = cut_lineage(membership_for(regions, zone_cols, grids))
+    values = zonal_reduce(daily_cells(tiles, within=members), members, zone_cols, ["variable", "date"], "mean")
+    frame = with_each(zone_names(regions, zone_cols), _layer_dates(tiles).select("variable", "date").distinct())
     out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")
     return out.select("region_type", "name", "id", "variable", "date", "value")
 
@@ -276,7 +275,6 @@ def missing_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_layer_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each daily layer's name turned into a date (day offset after '=' from 1900-01-01)."""
-    from gridseries.functions.dates import layer_name_date
 
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
     layers = tiles.select("source_path", "layer", "layer_name").distinct()
@@ -286,8 +284,6 @@ def daily_layer_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_stack_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each variable's yearly files stack into one series: one grid, no repeated or
     missing days."""
-    from gridseries.functions.dates import layer_name_date
-    from gridseries.functions.names import daily_variable
 
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
     layers = (
@@ -328,7 +324,6 @@ def daily_stack_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each variable's daily files (sorted) with its one temporal reducer."""
     from gridseries.functions.harmonize import gridded_reducer
-    from gridseries.functions.names import daily_variable
 
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
     files = (

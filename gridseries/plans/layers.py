@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.functions.names import slug_all_apostrophes, slug_first_apostrophe, tribal_token_id
 from gridseries.operators.joins import join_null_safe
-from gridseries.operators.spatial import centre_membership, coverage_weights, crop_window, load_grids
-from gridseries.session import read_table
+from gridseries.operators.spatial import centre_membership, centre_spans, coverage_weights, crop_window, load_grids
+from gridseries.session import read_table, run_dir
 from gridseries.sources.regions import LAEA_US, LONLAT, county_vertices_lonlat, home_state, regions_lonlat
 
 # Grid used by the membership and weight jobs when none is named: the daily history grid.
@@ -16,6 +18,8 @@ DEFAULT_GRID = "gridmet_4km"
 # Longest text the series tables accept.
 MAX_TEXT = 64
 ZONE = ["region_type", "feature_id"]
+# Cells along one side of the blocks over which covered areas are summed.
+MOST_BLOCK_CELLS = 32
 
 
 def _shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,18 +91,21 @@ def crop_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per zone and grid: cells whose centre it holds and cell areas it covers."""
+    """Per zone and grid: cells whose centre it holds and cell areas it covers.
+
+    Cells are counted by the length of their runs in each grid row, never listed. The covered area is
+    summed over coarse blocks of cells that fill the same grid, and then counted in cells.
+    """
     regions = regions_lonlat(_shapes(spark, tables_dir))
     grids = list(load_grids(read_table(spark, tables_dir, "grid_specs")).values())
     counts = None
     for g in grids:
-        c = centre_membership(regions, ZONE, g).groupBy(*ZONE, "grid_id").agg(
-            F.count("*").alias("centre_cells")
-        )
-        w = coverage_weights(regions, ZONE, g).groupBy(*ZONE, "grid_id").agg(
-            F.sum("weight").alias("covered_cells")
-        )
-        both = join_null_safe(c, w, [*ZONE, "grid_id"], "full")
+        length = F.col("cx_hi") - F.col("cx_lo") + 1
+        c = centre_spans(regions, ZONE, g).groupBy(*ZONE).agg(F.sum(length).alias("centre_cells"))
+        n = max(k for k in range(1, MOST_BLOCK_CELLS + 1) if g.nx % k == 0 and g.ny % k == 0)
+        blocks = replace(g, dx=g.dx * n, dy=g.dy * n, nx=g.nx // n, ny=g.ny // n)
+        w = coverage_weights(regions, ZONE, blocks).groupBy(*ZONE).agg((F.sum("weight") * n * n).alias("covered_cells"))
+        both = join_null_safe(c, w, ZONE, "full").withColumn("grid_id", F.lit(g.grid_id))
         counts = both if counts is None else counts.unionByName(both)
     zones = regions.select(*ZONE).distinct().withColumn(
         "grid_id", F.explode(F.array(*[F.lit(g.grid_id) for g in grids]))
@@ -121,8 +128,8 @@ def duplicate_region_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.filter(F.size("ids") >= 2).select("region_type", "name", "ids", "features")
 
 
-def shape_issues(region_shapes: DataFrame) -> DataFrame:
-    """One row per feature and issue found (a feature may carry several)."""
+def with_issues(region_shapes: DataFrame) -> DataFrame:
+    """Add ``issues``, an array of what is wrong with each feature."""
     rings = "flatten(coalesce(geometry, array()))"
     shared = region_shapes.filter(F.col("feature_id").isNotNull()).groupBy("layer", "feature_id").agg(
         (F.count("*") > 1).alias("shared")
@@ -145,31 +152,21 @@ def shape_issues(region_shapes: DataFrame) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
-    return s.select(
-        F.col("layer").alias("region_type"), "feature_id", "name", F.explode(issues).alias("issue")
-    )
-
-
-def region_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Issues of the region layers, counted per layer, id, name and issue. Features with a
-    blocking issue are written to a quarantine folder; the rest are usable."""
-    from gridseries.session import run_dir
-
-    shapes = _shapes(spark, tables_dir)
-    blocked = join_null_safe(shapes, usable_shapes(shapes), list(shapes.columns[:3]), "left_anti")
-    blocked.write.mode("errorifexists").parquet(run_dir(spark, "region-quarantine"))
-    issues = shape_issues(shapes)
-    return issues.groupBy("region_type", "feature_id", "name", "issue").agg(
-        F.count("*").alias("features")
-    )
+    return s.withColumn("issues", issues).drop("shared")
 
 
 # Issues that do not stop a feature from being used.
 TOLERATED_ISSUES = ("shared_id", "padded_name")
 
 
-def usable_shapes(region_shapes: DataFrame) -> DataFrame:
-    """Features free of blocking issues (everything but shared ids and padded names)."""
-    blocking = shape_issues(region_shapes).filter(~F.col("issue").isin(list(TOLERATED_ISSUES)))
-    keys = blocking.select(F.col("region_type").alias("layer"), "feature_id", "name").distinct()
-    return join_null_safe(region_shapes, keys, ["layer", "feature_id", "name"], "left_anti")
+def region_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues of the region layers, counted per layer, id, name and issue.
+
+    A run folder receives the features that carry a blocking issue, with all their issues. Sound
+    features stay usable, even if they share layer, id and name with one of those.
+    """
+    checked = with_issues(_shapes(spark, tables_dir))
+    tolerated = F.array(*[F.lit(x) for x in TOLERATED_ISSUES])
+    checked.filter(F.size(F.array_except("issues", tolerated)) > 0).write.parquet(run_dir(spark, "region-quarantine"))
+    issues = checked.select(F.col("layer").alias("region_type"), "feature_id", "name", F.explode("issues").alias("issue"))
+    return issues.groupBy("region_type", "feature_id", "name", "issue").agg(F.count("*").alias("features"))

@@ -1,7 +1,7 @@
 """Monthly model projections -> per-region monthly means.
 
 Dates stay as in the layers: there is no temporal rollup. Plan: tile scan (decoys dropped by
-path) -> posexplode -> equi-join to the centre membership of the projection grid -> partial
+path, tiles outside all zones by their position) -> explode of the cells inside -> equi-join to the centre membership of the projection grid -> partial
 aggregate by file, layer and zone -> shuffle -> final aggregate -> drop empty means -> round.
 """
 
@@ -15,9 +15,9 @@ from gridseries.functions.names import file_stem, underscore_token
 from gridseries.operators.spatial import load_grids
 from gridseries.plans.regions import membership_for, zone_names, zoned_regions
 from gridseries.operators.joins import join_null_safe
-from gridseries.session import read_table
+from gridseries.session import cut_lineage, read_table
 from gridseries.sources.regions import home_state
-from gridseries.sources.tiles import model_cells
+from gridseries.sources.tiles import crop_tiles, model_cells
 
 # Paths skipped by the projection job: metadata files and derived ensemble products.
 EXCLUDED_PATH_PARTS = (".json", "/derived")
@@ -41,8 +41,8 @@ def projection_means(
     regions = zoned_regions(region_shapes, "projection", state)
     grid_ids = [r[0] for r in tiles.select("grid_id").distinct().collect()]
     grids = load_grids(grid_specs)
-    members = membership_for(regions, zone_cols, [grids[g] for g in sorted(grid_ids)])
-    cells = model_cells(tiles).filter(F.col("value").isNotNull())
+    members = cut_lineage(membership_for(regions, zone_cols, [grids[g] for g in sorted(grid_ids)]))
+    cells = model_cells(crop_tiles(tiles, members)).filter(F.col("value").isNotNull())
     joined = cells.join(members, ["grid_id", "cx", "cy"])
     means = joined.groupBy(
         "source_path", "layer", "model", "scenario", "variable", "date", *zone_cols
@@ -59,8 +59,10 @@ def projection_means(
 
 def projection_series(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Monthly projection means per region; counties of ``state`` (default: the layer's home
-    state, that of the county with the smallest id). Published as ``{region_type}.csv`` per region kind and
-    appended to ``future.{region_type}`` unless a key repeats or is already stored."""
+    state, that of the county with the smallest id).
+
+    Published as ``{region_type}.csv`` per region kind and appended to ``future.{region_type}``
+    unless a key repeats or is already stored."""
     from gridseries.plans.publish import PROJECTION_CSV, fresh_store, publish
 
     shapes = read_table(spark, tables_dir, "region_shapes")

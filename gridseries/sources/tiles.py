@@ -15,21 +15,37 @@ from gridseries.functions.names import daily_variable, file_stem, underscore_tok
 from gridseries.operators.dedupe import drop_copies
 
 
+BLOCK = ["grid_id", "cx0", "cy0", "ncols", "nrows"]
+
+
+def crop_tiles(tiles: DataFrame, cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Keep the tiles that hold any of ``cells`` (grid_id, cx, cy) and add ``inside``, the positions
+    of those cells in the tile's values.
+
+    The same blocks of cells come again in every layer and file, so their list is short, and tiles
+    are filtered by it before their values are read. It is taken from ``headers``, the tiles as they
+    lie on disk, if those are cheaper to scan.
+    """
+    blocks = (tiles if headers is None else headers).select(*BLOCK).distinct()
+    blocks = blocks.withColumn("i", F.explode(F.expr("sequence(0, ncols * nrows - 1)")))
+    place = {"cx": F.expr("cast(cx0 + i % ncols as int)"), "cy": F.expr("cast(cy0 + i div ncols as int)")}
+    held = blocks.withColumns(place).join(cells.select("grid_id", "cx", "cy"), ["grid_id", "cx", "cy"])
+    return tiles.join(held.groupBy(*BLOCK).agg(F.collect_set("i").alias("inside")), BLOCK)
+
+
 def explode_cells(tiles: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per cell of every tile: ``keep`` columns, grid_id, cx, cy, value.
+    """One row per cell of every tile: ``keep`` columns, grid_id, cx, cy, value. Of cropped tiles
+    (see ``crop_tiles``) only the cells inside.
 
     A value equal to the tile's nodata sentinel, or NaN, becomes NULL, so a missing cell keeps
     its row: an absent row and a missing value mean different things downstream.
     """
-    cells = tiles.select(
-        *keep,
-        "grid_id",
-        "cx0",
-        "cy0",
-        "ncols",
-        "nodata",
-        F.posexplode("cell_values").alias("i", "raw"),
-    )
+    block = [*keep, "grid_id", "cx0", "cy0", "ncols", "nodata"]
+    if "inside" in tiles.columns:
+        inside = F.transform("inside", lambda i: F.struct(i.alias("i"), F.get("cell_values", i).alias("raw")))
+        cells = tiles.select(*block, F.inline(inside))
+    else:
+        cells = tiles.select(*block, F.posexplode("cell_values").alias("i", "raw"))
     missing = F.isnan("raw") | (F.col("raw") == F.col("nodata"))
     return cells.select(
         *keep,
@@ -54,9 +70,21 @@ def daily_tile_layers(daily_tiles: DataFrame, nc_only: bool = True) -> DataFrame
     )
 
 
-def daily_cells(daily_tiles: DataFrame, nc_only: bool = True) -> DataFrame:
-    """One row per daily file, layer and cell with variable, date and value (NULL if missing)."""
+def daily_cells(
+    daily_tiles: DataFrame, nc_only: bool = True, within: DataFrame | None = None, months: DataFrame | None = None
+) -> DataFrame:
+    """One row per daily file, layer and cell with variable, date and value (NULL if missing).
+
+    ``within`` (grid_id, cx, cy) names the cells that are wanted, ``months`` (variable, date) the
+    months; other tiles are left out before their values are read.
+    """
     tiles = daily_tile_layers(daily_tiles, nc_only)
+    if months is not None:
+        month = F.struct("variable", F.trunc("date", "month").alias("date"))
+        wanted = months.select(F.struct("variable", "date").alias("month"))
+        tiles = tiles.withColumn("month", month).join(wanted, "month", "left_semi").drop("month")
+    if within is not None:
+        tiles = crop_tiles(tiles, within, daily_tiles)
     return explode_cells(tiles, ["source_path", "layer", "variable", "date"])
 
 
