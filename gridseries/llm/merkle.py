@@ -7,7 +7,7 @@ root can check the row without the others.
 
 Each level is worked out with windows. Columns at fixed offsets before and after a node, masked by
 its place in the run of 16 and by the run's length, are its siblings. The first child of each run
-hashes its own and theirs into the parent. Windows span 4,096 nodes at most and ranks come from many
+hashes its own and theirs into the parent. Windows span 256 nodes at most and ranks come from many
 tasks, so that a group with a third of all rows is no heavier than others.
 """
 
@@ -19,7 +19,7 @@ from gridseries.llm.ranks import ranked
 from gridseries.llm.tables import stash
 
 FAN_OUT = 16
-WINDOW_NODES = FAN_OUT**3
+WINDOW_NODES = FAN_OUT**2
 
 
 def row_hash(*values: Column | str) -> Column:
@@ -84,6 +84,7 @@ def manifest(rows: DataFrame, group_col: str, id_col: str, leaf_col: str = "leaf
     kept = F.struct(*(rows[f"`{c}`"] for c in rows.columns if c not in ("subroot", "root", "proof")))
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
     own = rows.select(kept.alias("row"), tree.alias("tree"), F.col(id_col).alias("id"), F.col(leaf_col).alias("hash"))
+    own = stash(own, "rows")  # a range partition reads its input twice
     placed = ranked(own.repartitionByRange("tree", "id", "hash"), "tree", F.spark_partition_id(), [F.col("id"), F.col("hash")])
     levels = _grow(stash(placed.withColumnRenamed("rank", "place").drop("id"), "leaves"))
 

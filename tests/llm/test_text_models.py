@@ -1,8 +1,9 @@
+import numpy as np
 import random
 
 from pyspark.sql import functions as F
 
-from gridseries.llm.decontamination import benchmark_overlaps
+from gridseries.llm.decontamination import SHORT_WORDS, benchmark_overlaps, item_overlap, masked_windows
 from gridseries.llm.language import identify_languages, train_languages
 from gridseries.llm.toxicity import score_toxicity, train_toxicity
 
@@ -75,3 +76,18 @@ def test_items_in_scripts_without_spaces_and_of_few_words(spark):
     found = benchmark_overlaps(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(benchmark.items()), "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(1, 6)}
     assert all(r["n_equal"] == r["item_words"] for r in found)
+
+
+def test_items_with_replaced_words_are_found():
+    """Random numbers stand for words; a fifth of each item's words are replaced."""
+    rng = np.random.default_rng(3)
+    for n in (12, 15, 20, 25, 40):
+        found = 0
+        for _ in range(200):
+            item, doc = (rng.integers(1, 2**62, k).astype(np.uint64) for k in (n, 60))
+            doc[10 : 10 + n] = item
+            doc[10 + rng.choice(n, n // 5, replace=False)] = 0
+            (at, hashes), (places, seen) = masked_windows(item, short=n <= SHORT_WORDS), masked_windows(doc)
+            shifts = {int(j) - int(i) for j, x in zip(places, seen, strict=True) for i in at[hashes == x]}
+            found += any(item_overlap(doc, item, shift) for shift in shifts)
+        assert found >= 0.93 * 200, n
