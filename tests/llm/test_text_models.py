@@ -1,6 +1,6 @@
-import numpy as np
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridseries.llm.decontamination import SHORT_WORDS, benchmark_overlaps, item_overlap, masked_windows
