@@ -15,8 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridseries.llm import bpe, decontamination, near_duplicates, secrets, toxicity
-from gridseries.llm.tables import stash
-from gridseries.session import read_table
+from gridseries.session import read_table, stash
 
 
 #: A benchmark item costs a document its place if this many words of it stand there in a row, or

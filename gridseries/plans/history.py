@@ -22,7 +22,7 @@ from gridseries.operators.store import SeriesStore
 from gridseries.operators.temporal import cell_monthly, distinct_days
 from gridseries.operators.zonal import zonal_reduce, zonal_weighted_mean
 from gridseries.plans.regions import membership_for, weights_for, zone_names, zoned_regions
-from gridseries.session import cut_lineage, read_table
+from gridseries.session import cut_lineage, read_table, run_dir
 from gridseries.sources.tiles import daily_cells
 
 
@@ -96,23 +96,24 @@ def gridded_history(
     return out.select("region_type", "name", "variable", "date", "value")
 
 
-def historical_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def historical_series(spark: SparkSession, tables_dir: str, store: SeriesStore | None = None) -> DataFrame:
     """Monthly gridded history per region (centre rule, zones by id), published: one
     ``{region_type}_historical.csv`` per region kind, and each kind appended to
-    ``historical.{region_type}`` of a store seeded from the stored series unless a key clashes.
+    ``historical.{region_type}`` of ``store`` unless a key clashes. Without a store, a new one is
+    seeded from the stored series.
     """
-    from gridseries.plans.publish import HISTORY_CSV, fresh_store, publish
+    from gridseries.plans.publish import HISTORY_CSV, fresh_store, publish, record_tables
 
     rows = gridded_history(
         read_table(spark, tables_dir, "daily_tiles"),
         read_table(spark, tables_dir, "region_shapes"),
         read_table(spark, tables_dir, "grid_specs"),
     )
-    store = fresh_store(spark, tables_dir, "historical-series")
+    store = store or fresh_store(spark, tables_dir, "historical-series")
     out, outcome = publish(
-        rows, "historical", store, f"{store.root}/export", lambda k: f"{k}_historical.csv", HISTORY_CSV
+        rows, "historical", store, run_dir(spark, "historical-export"), lambda k: f"{k}_historical.csv", HISTORY_CSV
     )
-    historical_series.last_outcome = outcome
+    record_tables(store, "historical_series", "historical", outcome)
     return out
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gridseries.functions.dates import strict_date
 from gridseries.functions.names import file_stem, underscore_token
 from gridseries.operators.spatial import load_grids
+from gridseries.operators.store import SeriesStore
 from gridseries.plans.regions import membership_for, zone_names, zoned_regions
 from gridseries.operators.joins import join_null_safe
-from gridseries.session import cut_lineage, read_table
+from gridseries.session import cut_lineage, read_table, run_dir
 from gridseries.sources.regions import home_state
 from gridseries.sources.tiles import crop_tiles, model_cells
 
@@ -57,26 +58,27 @@ def projection_means(
     )
 
 
-def projection_series(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def projection_rows(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """``projection_means`` of the tables, with counties of ``state`` (default: the home state)."""
+    tiles, shapes, specs = (read_table(spark, tables_dir, t) for t in ("model_tiles", "region_shapes", "grid_specs"))
+    return projection_means(tiles, shapes, specs, home_state(shapes) if state is None else state)
+
+
+def projection_series(
+    spark: SparkSession, tables_dir: str, state: str | None = None, store: SeriesStore | None = None
+) -> DataFrame:
     """Monthly projection means per region; counties of ``state`` (default: the layer's home
     state, that of the county with the smallest id).
 
     Published as ``{region_type}.csv`` per region kind and appended to ``future.{region_type}``
-    unless a key repeats or is already stored."""
-    from gridseries.plans.publish import PROJECTION_CSV, fresh_store, publish
-
-    shapes = read_table(spark, tables_dir, "region_shapes")
-    if state is None:
-        state = home_state(shapes)
-    rows = projection_means(
-        read_table(spark, tables_dir, "model_tiles"),
-        shapes,
-        read_table(spark, tables_dir, "grid_specs"),
-        state,
-    )
-    store = fresh_store(spark, tables_dir, "projection-series")
-    out, outcome = publish(rows, "future", store, f"{store.root}/export", lambda k: f"{k}.csv", PROJECTION_CSV)
-    projection_series.last_outcome = outcome
+    of ``store`` unless a key repeats or is already stored. Without a store, a new one is seeded
+    from the stored series."""
+    from gridseries.plans.publish import PROJECTION_CSV, fresh_store, publish, record_tables
+
+    rows = projection_rows(spark, tables_dir, state)
+    store = store or fresh_store(spark, tables_dir, "projection-series")
+    out, outcome = publish(rows, "future", store, run_dir(spark, "projection-export"), lambda k: f"{k}.csv", PROJECTION_CSV)
+    record_tables(store, "projection_series", "future", outcome)
     return out
 
 

@@ -64,6 +64,13 @@ def publish(
     return rows, outcome
 
 
+def record_tables(store: SeriesStore, job: str, schema: str, outcome: dict[str, str]) -> None:
+    """Log beside the store's tables what ``job`` did to each table of ``schema``."""
+    if outcome:
+        rows = store.spark.createDataFrame([(job, schema, *o) for o in outcome.items()], "job string, schema_name string, table_name string, outcome string")
+        rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store.root}/table_outcomes")
+
+
 def append_by_kind(rows: DataFrame, schema: str, store: SeriesStore) -> dict[str, str]:
     """Append each region kind's rows to ``schema.{region_type}``; a kind whose rows clash
     with a unique key is rejected whole and writes nothing."""

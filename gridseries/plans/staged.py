@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.dates import iso_text_date
 from gridseries.functions.harmonize import nan_to_null
 from gridseries.functions.names import alnum_token, region_table, underscore_token
+from gridseries.operators.store import SeriesStore
 from gridseries.operators.temporal import satellite_monthly_rollup
 from gridseries.plans.satellite import POOLED_VI, VI_SENSORS, harmonize
 from gridseries.session import read_table
@@ -64,24 +65,24 @@ def monthly_from_staged(rows: DataFrame) -> DataFrame:
     return monthly.select("region_type", "name", "id", "variable", "date", "value")
 
 
-def satellite_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def satellite_monthly(spark: SparkSession, tables_dir: str, store: SeriesStore | None = None) -> DataFrame:
     """Staged regional means to monthly series in physical units, routed by region kind.
 
     Also writes the merged ``{loc}_mcd13.csv`` files and appends each region kind to
-    ``historical.{region_type}`` of a store seeded from the stored series, rejecting a kind
-    whose keys clash.
+    ``historical.{region_type}`` of ``store``, rejecting a kind whose keys clash. Without a store,
+    a new one is seeded from the stored series.
     """
-    from gridseries.plans.publish import append_by_kind, fresh_store, write_partitioned_csv
-    from gridseries.session import cut_lineage
+    from gridseries.plans.publish import append_by_kind, fresh_store, record_tables, write_partitioned_csv
+    from gridseries.session import cut_lineage, run_dir
 
     staged_rows = _staged(spark, tables_dir)
     rows = cut_lineage(monthly_from_staged(staged_rows))
-    store = fresh_store(spark, tables_dir, "satellite-monthly")
+    store = store or fresh_store(spark, tables_dir, "satellite-monthly")
     write_partitioned_csv(
-        merged_sensor_rows(staged_rows), f"{store.root}/merged", "file_name",
+        merged_sensor_rows(staged_rows), run_dir(spark, "merged-sensors"), "file_name",
         ["date", "id", "name", "variable", "value"],
     )
-    satellite_monthly.last_outcome = append_by_kind(rows, "historical", store)
+    record_tables(store, "satellite_monthly", "historical", append_by_kind(rows, "historical", store))
     return rows
 
 

@@ -38,3 +38,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stash(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs its running tasks, never the steps before.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
