@@ -21,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridseries.operators.components import connected_components
 from gridseries.llm.groups import in_blocks, leader_groups
+from gridseries.operators.components import connected_components
 from gridseries.session import stash
 
 COSINE = 0.95
@@ -70,17 +70,46 @@ def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[some][row]), pa.array(key + (int(dimensions) << 32))], names=["id", "key"])
 
 
-def _close_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of one block, or between two blocks, with a cosine of ``COSINE`` or more."""
+def _share_earlier_group(earlier: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows meets in a group before this one; ``earlier`` lists those of each row."""
+    groups, at = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
+    row = np.repeat(np.arange(len(earlier)), earlier.value_lengths().to_numpy())
+    shared = np.zeros((len(earlier), len(earlier)), dtype=bool)
+    for start in range(0, len(groups), 2048):
+        some = (at >= start) & (at < start + 2048)
+        member = np.zeros((len(earlier), 2048), dtype=np.float32)
+        member[row[some], at[some] - start] = 1
+        shared |= member @ member.T > 0
+    return shared[a, b]
+
+
+def _links(table: pa.Table) -> pa.Table:
+    """What one block, or two blocks together, add to each member: the rows it is linked with and the
+    smallest id that links lead to within them.
+
+    Pairs stay here, since their number grows with the square of a group of near copies. Each is
+    counted only in the first group that both members share.
+    """
     table = table.combine_chunks()
-    ids, block = table.column("id").to_numpy(), table.column("block").to_numpy()
+    ids, block, copies = (table.column(c).to_numpy() for c in ("id", "block", "copies"))
     unit = _unit(table.column("vector").chunk(0))
-    one = block == block.min()
-    two = ~one if not one.all() else one
-    a, b = np.nonzero(unit[one] @ unit[two].T >= COSINE)
-    a, b = ids[one][a], ids[two][b]
-    fresh = a < b if one.all() else a != b
-    return pa.table({"a": np.minimum(a, b)[fresh], "b": np.maximum(a, b)[fresh]})
+    one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block != block.min())
+    if len(two):
+        a, b = np.nonzero(unit[one] @ unit[two].T >= COSINE)
+        a, b = one[a], two[b]
+    else:
+        a, b = np.nonzero(np.triu(unit @ unit.T >= COSINE, 1))
+    if len(a):
+        new = ~_share_earlier_group(table.column("earlier").chunk(0), a, b)
+        a, b = a[new], b[new]
+    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+    others = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
+    low, before = ids.copy(), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        np.minimum.at(low, a, before[b])
+    linked = np.unique(a)
+    return pa.table({"id": ids[linked], "others": others[linked], "low": low[linked]})
 
 
 def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -96,17 +125,18 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     usable = "size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
     classes = stash(rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     keyed = stash(classes.select("id", "vector").mapInArrow(_filters, "id long, key long"), "caps")
-    placed = in_blocks(leader_groups(keyed), BLOCK_ROWS)
+    members = stash(leader_groups(keyed), "groups")
+    placed = in_blocks(members, BLOCK_ROWS)
 
+    groups = members.groupBy("id").agg(F.collect_list("leader").alias("leaders"))
+    vectors = classes.join(groups, "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = placed.select("leader", "id", "block", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    pairs = tasks.join(classes.select("id", "vector"), "id").groupBy("leader", "low", "high").applyInArrow(_close_pairs, "a long, b long")
-    pairs = stash(pairs.distinct(), "pairs")
+    tasks = tasks.join(vectors, "id").withColumn("earlier", F.expr("filter(leaders, x -> x < leader)")).drop("leaders")
+    found = stash(tasks.groupBy("leader", "low", "high").applyInArrow(_links, "id long, others long, low long"), "links")
 
-    copies = classes.select(F.col("id").alias("b"), "copies")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = stash(both.join(copies, "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others")), "links")
-    roots = stash(connected_components(pairs), "roots").withColumnRenamed("node", "id")
+    links = found.groupBy("id").agg(F.sum("others").alias("others"))
+    roots = stash(connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b"))), "roots").withColumnRenamed("node", "id")
     found = classes.join(links, "id", "left").join(roots, "id", "left")
     found = stash(found.select("vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")), "classes")
     result = rows.join(found, "vector", "left").withColumn("component_id", F.coalesce("component_id", "vec_id"))

@@ -3,11 +3,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 
-from gridseries.llm import near_duplicates as nd
-from gridseries.operators.components import connected_components
+from gridseries.llm import near_duplicates as nd, similar_vectors as sv
 from gridseries.llm.near_duplicates import near_duplicates
 from gridseries.llm.similar_vectors import similar_vectors
+from gridseries.operators.components import connected_components
 
 
 def made_up_copies(rng, bases=6, copies=14, words=60):
@@ -59,10 +60,13 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 20 for k in range(20, 61)} | {k: 100 for k in range(100, 150)}
 
 
-def test_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [512, 7])
+def test_vectors_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(sv, "BLOCK_ROWS", block_rows)  # 7: groups spread over several blocks
     rng = np.random.default_rng(3)
     base = rng.standard_normal((20, 64))
     near = [b + rng.standard_normal(64) * s for b in base for s in (0, 0, 0.1, 0.2, 0.3, 0.33)]
+    near += [base[0] + rng.standard_normal(64) * 0.15 for _ in range(30)]
     odd = [None, [], [0.0] * 64, [float("nan")] * 64, [None] + [1.0] * 63, [1.0, 2.0], [2.0, 4.0]]
     rows = [(k, [float(y) for y in x], "extra") for k, x in enumerate(near)] + [(500 + k, x, "extra") for k, x in enumerate(odd)]
     found = {r["vec_id"]: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string")).collect()}
