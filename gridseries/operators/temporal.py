@@ -30,8 +30,9 @@ def reducer(name_or_fn) -> Callable[[Column], Column]:
 
 
 def distinct_days(day: str = "day"):
-    """Number of distinct days of a month among the rows of a group; each day sets one bit."""
-    return F.bit_count(F.expr(f"bit_or(shiftleft(1, {day}))"))
+    """Number of distinct days of a month among the rows of a group; each day sets one bit, of which
+    the 31st stays below the sign."""
+    return F.bit_count(F.expr(f"bit_or(shiftleft(1, {day} - 1))"))
 
 
 def cell_monthly(
