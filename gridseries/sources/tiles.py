@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.dates import layer_name_date
 from gridseries.functions.names import daily_variable, file_stem, underscore_token
-from gridseries.operators.dedupe import drop_copies
+from gridseries.session import deal
 
 
 BLOCK = ["grid_id", "cx0", "cy0", "ncols", "nrows"]
+#: Cells that one task unpacks, 64 MB of values.
+TASK_CELLS = 8_000_000
+
+
+def count_cells(tiles: DataFrame) -> int:
+    """Number of cells in all ``tiles``, from their headers."""
+    return tiles.agg(F.sum(F.col("ncols").cast("long") * F.col("nrows"))).first()[0] or 0
 
 
 def crop_tiles(tiles: DataFrame, cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -57,19 +64,26 @@ def explode_cells(tiles: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def daily_tile_layers(daily_tiles: DataFrame, nc_only: bool = True) -> DataFrame:
-    """Daily tiles, copies removed, labelled with variable and date.
+    """Daily tiles labelled with variable and date, copies included.
 
     ``nc_only`` keeps files whose path ends in '.nc' (partial downloads are skipped).
     """
     tiles = daily_tiles
     if nc_only:
         tiles = tiles.filter(F.col("source_path").endswith(".nc"))
-    tiles = drop_copies(tiles, ["tile_id"])
     return tiles.withColumn("variable", daily_variable("source_path")).withColumn(
         "date", layer_name_date("layer_name")
     )
 
 
+def gather_months(tiles: DataFrame, size: int) -> DataFrame:
+    """Labelled daily tiles, ``size`` cells in all, without copies. The days of a month of one block of
+    cells lie in one task, so that sums over them are small before they are sent on."""
+    place = ["variable", "month", "grid_id", "cx0", "cy0"]
+    dealt = deal(tiles.withColumn("month", F.trunc("date", "month")), size, TASK_CELLS, *place)
+    return dealt.dropDuplicates([*place, "tile_id"]).drop("month")
+
+
 def daily_cells(
     daily_tiles: DataFrame, nc_only: bool = True, within: DataFrame | None = None, months: DataFrame | None = None
 ) -> DataFrame:
@@ -85,6 +99,7 @@ def daily_cells(
         tiles = tiles.withColumn("month", month).join(wanted, "month", "left_semi").drop("month")
     if within is not None:
         tiles = crop_tiles(tiles, within, daily_tiles)
+    tiles = gather_months(tiles, count_cells(daily_tiles))
     return explode_cells(tiles, ["source_path", "layer", "variable", "date"])
 
 
