@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridseries.operators.temporal import cell_monthly
+from gridseries.plans import history
 from gridseries.sources import tiles
 
 TILES = "tile_id long, source_path string, layer int, layer_name string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
@@ -25,3 +26,12 @@ def test_days_of_a_month_lie_in_one_of_many_tasks(spark, monkeypatch):
     assert {r["tasks"] for r in months} == {1} and len({r["task"] for r in months}) > 1
     got = cell_monthly(tiles.daily_cells(daily_tiles(spark))).filter("cx = 3 AND cy = 0").collect()
     assert {(r["date"].month, r["days"], r["value"]) for r in got} == {(1, 31, 31.0), (2, 28, 28.0)}
+
+
+def test_missing_days_are_counted_over_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tiles, "TASK_CELLS", 20)
+    daily_tiles(spark).write.parquet(str(tmp_path / "daily_tiles.parquet"))
+    got = history.missing_cell_report(spark, str(tmp_path)).collect()
+    assert {(r["cx"], r["cy"], r["days"], r["missing_days"], r["always_missing"]) for r in got} == {
+        (x, y, 59, 0 if (x % 2, y) != (0, 0) else 59, (x % 2, y) == (0, 0)) for x in range(4) for y in range(2)
+    }
