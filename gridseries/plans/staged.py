@@ -14,7 +14,7 @@ from gridseries.functions.names import alnum_token, region_table, underscore_tok
 from gridseries.operators.store import SeriesStore
 from gridseries.operators.temporal import satellite_monthly_rollup
 from gridseries.plans.satellite import POOLED_VI, VI_SENSORS, harmonize
-from gridseries.session import read_table
+from gridseries.session import deal, read_table
 
 # Region kinds and products a staged file name may carry.
 STAGED_LOCS = ("county", "huc", "tribe", "blm")
@@ -22,6 +22,8 @@ STAGED_PRODUCTS = ("mod16", "mod17", "mod13", "myd13", "cover", "npp")
 HELPER_MARK = "preprocess"
 VI_BANDS = ("NDVI", "EVI")
 VI_FACTOR = 0.0001
+#: Staged rows that one task rolls up.
+TASK_ROWS = 500_000
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def harmonize_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_from_staged(rows: DataFrame) -> DataFrame:
     """Monthly series per target table, variable, name, id and month (NULL keys group)."""
     product_rows = rows.filter(F.col("file_name").rlike(product_file_pattern()))
-    h = harmonized_rows(product_rows)
+    h = deal(harmonized_rows(product_rows), rows.count(), TASK_ROWS, "id", "variable")
     monthly = satellite_monthly_rollup(h, ["region_type", "name", "id"])
     return monthly.select("region_type", "name", "id", "variable", "date", "value")
 

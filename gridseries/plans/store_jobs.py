@@ -71,7 +71,7 @@ def merge_months(stored_hist: DataFrame, fresh: DataFrame) -> tuple[DataFrame, D
         .select("table_name").distinct()
     )
     fresh_ok = fresh.join(blocked, "table_name", "left_anti")
-    keys = full.join(blocked, "table_name", "left_anti").select("table_name", *HIST_KEY).distinct()
+    keys = full.join(blocked, "table_name", "left_anti").select("table_name", *HIST_KEY)
     kept = stored_hist.join(keys, ["table_name", *HIST_KEY], "left_anti")
     cols = ["table_name", "name", "id", "variable", "date", "value"]
     return kept.select(*cols).unionByName(fresh_ok.select(*cols)), blocked

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridseries.operators.temporal import cell_monthly
-from gridseries.plans import history
+from gridseries.plans import history, staged
 from gridseries.sources import tiles
 
 TILES = "tile_id long, source_path string, layer int, layer_name string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
@@ -35,3 +35,12 @@ def test_missing_days_are_counted_over_many_tasks(spark, monkeypatch, tmp_path):
     assert {(r["cx"], r["cy"], r["days"], r["missing_days"], r["always_missing"]) for r in got} == {
         (x, y, 59, 0 if (x % 2, y) != (0, 0) else 59, (x % 2, y) == (0, 0)) for x in range(4) for y in range(2)
     }
+
+
+def test_staged_rows_of_a_series_are_rolled_up_in_one_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(staged, "TASK_ROWS", 10)
+    rows = [("huc_mod16.csv", f"2015-{m:02}-{d:02}T00:00:00", str(i), "n", "ET", 10.0) for i in range(9) for m in (1, 2) for d in (1, 9)]
+    got = staged.monthly_from_staged(spark.createDataFrame(rows, "file_name string, date string, id string, name string, variable string, value double"))
+    got = got.withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 18 and {r["value"] for r in got} == {2.0}
+    assert len({(r["id"], r["task"]) for r in got}) == 9 and len({r["task"] for r in got}) > 1
