@@ -3,8 +3,8 @@
 Order of steps: time first, then space. Each cell's month is rolled up from its days (a
 missing day voids the month), then the month is averaged over the zone's member cells.
 
-Plan: tile scan (filtered to '.nc' and to blocks that hold cells of a zone, copies removed) ->
-explode of those cells -> partial aggregate by cell and month -> shuffle -> final aggregate ->
+Plan: tile scan (filtered to '.nc' and to blocks that hold cells of a zone) -> shuffle by block and
+month, copies removed -> explode of those cells -> partial aggregate by cell and month -> shuffle -> final aggregate ->
 equi-join to the per-grid membership (computed from polygon edges) -> partial aggregate by zone ->
 shuffle -> final aggregate -> pad zones without data -> attach zone names.
 """
@@ -22,7 +22,7 @@ from gridseries.operators.store import SeriesStore
 from gridseries.operators.temporal import cell_monthly, distinct_days
 from gridseries.operators.zonal import zonal_reduce, zonal_weighted_mean
 from gridseries.plans.regions import membership_for, weights_for, zone_names, zoned_regions
-from gridseries.session import cut_lineage, read_table, run_dir
+from gridseries.session import cut_lineage, read_table, run_dir, stash
 from gridseries.sources.tiles import daily_cells
 
 
@@ -83,7 +83,7 @@ def gridded_history(
     zone_cols = ["region_type", "id"] if zone_by == "id" else ["region_type", "name"]
     regions = zoned_regions(region_shapes, "history")
     grids = _grids_of(daily_tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
-    members = cut_lineage((weights_for if weighted else membership_for)(regions, zone_cols, grids))
+    members = stash((weights_for if weighted else membership_for)(regions, zone_cols, grids), "members")
     cells = cell_monthly(daily_cells(daily_tiles, within=members, months=months), time_reducer)
     if weighted:
         values = zonal_weighted_mean(cells, members, zone_cols, ["variable", "date"])
@@ -185,7 +185,7 @@ def annual_climate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     tiles, shapes, specs = _tables(spark, tables_dir, "daily_tiles", "region_shapes", "grid_specs")
     zone = ["region_type", "id"]
     regions = zoned_regions(shapes, "history")
-    members = cut_lineage(membership_for(regions, zone, _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), specs)))
+    members = stash(membership_for(regions, zone, _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), specs)), "members")
     values = zonal_reduce(cell_extremes(daily_cells(tiles, within=members)), members, zone, ["variable", "year"])
     named = F.array(*[F.struct(F.lit(k).alias("variable"), F.lit(v).alias("source")) for k, v in EXTREME_SOURCES.items()])
     years = _layer_dates(tiles).select(F.col("variable").alias("source"), F.year("date").alias("year")).distinct()
@@ -234,7 +234,7 @@ def daily_zonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     zone_cols = ["region_type", "id"]
     regions = zoned_regions(shapes, "history")
     grids = _grids_of(tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
-    members = cut_lineage(membership_for(regions, zone_cols, grids))
+    members = stash(membership_for(regions, zone_cols, grids), "members")
     values = zonal_reduce(daily_cells(tiles, within=members), members, zone_cols, ["variable", "date"], "mean")
     frame = with_each(zone_names(regions, zone_cols), _layer_dates(tiles).select("variable", "date").distinct())
     out = join_null_safe(frame, values, [*zone_cols, "variable", "date"], "left")

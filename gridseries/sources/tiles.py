@@ -16,8 +16,8 @@ from gridseries.session import deal
 
 
 BLOCK = ["grid_id", "cx0", "cy0", "ncols", "nrows"]
-#: Cells that one task unpacks, 64 MB of values.
-TASK_CELLS = 8_000_000
+#: Cells that one task unpacks, 32 MB of values.
+TASK_CELLS = 4_000_000
 
 
 def count_cells(tiles: DataFrame) -> int:
