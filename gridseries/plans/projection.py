@@ -1,8 +1,9 @@
 """Monthly model projections -> per-region monthly means.
 
 Dates stay as in the layers: there is no temporal rollup. Plan: tile scan (decoys dropped by
-path, tiles outside all zones by their position) -> explode of the cells inside -> equi-join to the centre membership of the projection grid -> partial
-aggregate by file, layer and zone -> shuffle -> final aggregate -> drop empty means -> round.
+path, tiles outside all zones by their position) -> shuffle by file and layer -> explode of the cells
+inside -> equi-join to the centre membership of the projection grid -> aggregate by file, layer and
+zone -> drop empty means -> round.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from gridseries.operators.spatial import load_grids
 from gridseries.operators.store import SeriesStore
 from gridseries.plans.regions import membership_for, zone_names, zoned_regions
 from gridseries.operators.joins import join_null_safe
-from gridseries.session import cut_lineage, read_table, run_dir
+from gridseries.session import deal, read_table, run_dir, stash
 from gridseries.sources.regions import home_state
-from gridseries.sources.tiles import crop_tiles, model_cells
+from gridseries.sources.tiles import count_cells, crop_tiles, model_cells
 
 # Paths skipped by the projection job: metadata files and derived ensemble products.
 EXCLUDED_PATH_PARTS = (".json", "/derived")
+#: Cells that one task reduces to means; small zones give nearly as many means as cells.
+TASK_CELLS = 1_000_000
 
 
 def selected_model_files(path) -> "F.Column":
@@ -42,15 +45,17 @@ def projection_means(
     regions = zoned_regions(region_shapes, "projection", state)
     grid_ids = [r[0] for r in tiles.select("grid_id").distinct().collect()]
     grids = load_grids(grid_specs)
-    members = cut_lineage(membership_for(regions, zone_cols, [grids[g] for g in sorted(grid_ids)]))
-    cells = model_cells(crop_tiles(tiles, members)).filter(F.col("value").isNotNull())
+    members = membership_for(regions, zone_cols, [grids[g] for g in sorted(grid_ids)])
+    # Named here, where rows are few, and not when every layer has its own.
+    members = stash(join_null_safe(members, zone_names(regions, zone_cols), zone_cols, "left"), "members")
+    # A layer's cells lie in one task, so that its means are complete there.
+    layers = deal(crop_tiles(tiles, members), count_cells(tiles), TASK_CELLS, "source_path", "layer")
+    cells = model_cells(layers).filter(F.col("value").isNotNull())
     joined = cells.join(members, ["grid_id", "cx", "cy"])
     means = joined.groupBy(
-        "source_path", "layer", "model", "scenario", "variable", "date", *zone_cols
+        "source_path", "layer", "model", "scenario", "variable", "date", *zone_cols, "name"
     ).agg(F.avg("value").alias("value"))
-    means = means.filter(F.col("value").isNotNull())
-    named = join_null_safe(means, zone_names(regions, zone_cols), zone_cols, "left")
-    return named.select(
+    return means.filter(F.col("value").isNotNull()).select(
         "model", "scenario", "variable", "name", "date",
         F.bround("value", 3).alias("value"),
         "id", "region_type",

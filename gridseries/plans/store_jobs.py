@@ -12,7 +12,7 @@ from gridseries.operators.store import SCHEMAS, TABLES, KeyClash, SeriesStore
 from gridseries.plans.projection import projection_rows
 from gridseries.plans.publish import CSV_OPTIONS, HISTORY_CSV, PROJECTION_CSV, fresh_store, record_tables, write_partitioned_csv
 from gridseries.plans.staged import monthly_from_staged
-from gridseries.session import cut_lineage, read_table, run_dir
+from gridseries.session import cut_lineage, read_table, run_dir, stash
 
 HIST_KEY = ["id", "variable", "date"]
 
@@ -141,8 +141,8 @@ def latest_projections(rows: DataFrame) -> DataFrame:
     version = F.regexp_extract(underscore_token(file_stem("source_file"), 5), "v([0-9]+)", 1).try_cast("decimal(38,0)")
     best = F.struct(F.coalesce(version, F.lit(1)).alias("version"), "date", "source_file", "value", "name")
     series = ["region_type", "id", "variable", "scenario", "model"]
-    rows = rows.dropna(subset=[*series, "date"]).groupBy(*series, F.trunc("date", "month").alias("month"))
-    return rows.agg(F.max(best).alias("best")).select(*series, "month", "best.date", "best.value", "best.name")
+    rows = rows.dropna(subset=[*series, "date"]).repartition(*series)  # else rows are sorted before and after they are sent
+    return rows.groupBy(*series, F.trunc("date", "month").alias("month")).agg(F.max(best).alias("best")).select(*series, "month", "best.date", "best.value", "best.name")
 
 
 #: Stored projections are kept if they differ by less than rounding to three decimals explains.
@@ -168,7 +168,7 @@ def projection_store_update(
     same = same & (F.abs(F.col("old.value") - F.col("value")) <= SAME_VALUE)
     found = new.join(stored, series, "left").filter(~F.coalesce(same, F.lit(False)))
     action = F.when(F.col("rows").isNull(), "added").otherwise("replaced").alias("action")
-    changed = cut_lineage(found.select(action, "region_type", "id", "name", "model", "scenario", "variable", "date", "value"))
+    changed = stash(found.select(action, "region_type", "id", "name", "model", "scenario", "variable", "date", "value"), "changed-months")
     counts = {r["region_type"]: r["count"] for r in changed.groupBy("region_type").count().collect()}
     for table in counts:
         store.upsert("future", table, changed.filter(F.col("region_type") == table), by_month=True)

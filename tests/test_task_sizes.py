@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridseries.operators.temporal import cell_monthly
-from gridseries.plans import history, staged
+from gridseries.plans import history, projection, staged
 from gridseries.sources import tiles
 
 TILES = "tile_id long, source_path string, layer int, layer_name string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
@@ -37,6 +37,20 @@ def test_missing_days_are_counted_over_many_tasks(spark, monkeypatch, tmp_path):
     }
 
 
+def test_a_layer_is_reduced_in_one_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(projection, "TASK_CELLS", 4)
+    model = "tile_id long, source_path string, layer int, layer_time string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
+    rows = [(100 * x + k, "/m_s_r1_pr.tif", k, f"2030-{k:02}-16", "g", x, 0, 2, 1, -1.0, [float(k), float(x)]) for x in (0, 2) for k in range(1, 13)]
+    square = [[[[0.0, 0.0], [4.0, 0.0], [4.0, 1.0], [0.0, 1.0]]]]
+    shapes = spark.createDataFrame([("huc", i, n, None, square, "EPSG:4326") for i, n in (("1", "B"), ("1", "A"), (None, "C"))], "layer string, feature_id string, name string, state_name string, geometry array<array<array<array<double>>>>, crs string")
+    grids = spark.createDataFrame([("g", "EPSG:4326", 0.0, 1.0, 1.0, 1.0, 4, 1)], "grid_id string, crs string, x0 double, y0 double, dx double, dy double, nx int, ny int")
+    means = projection.projection_means(spark.createDataFrame(rows, model), shapes, grids, None)
+    got = means.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["name"], r["id"], r["date"].month, r["value"]) for r in got if r["id"]) == [("A", "1", k, (2 * k + 2) / 4) for k in range(1, 13)]
+    assert sorted((r["name"], r["date"].month) for r in got if r["id"] is None) == [("C", k) for k in range(1, 13)]
+    assert len({r["task"] for r in got}) > 1
+
+
 def test_staged_rows_of_a_series_are_rolled_up_in_one_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(staged, "TASK_ROWS", 10)
     rows = [("huc_mod16.csv", f"2015-{m:02}-{d:02}T00:00:00", str(i), "n", "ET", 10.0) for i in range(9) for m in (1, 2) for d in (1, 9)]
