@@ -67,7 +67,7 @@ def test_short_items_with_words_replaced_near_their_ends(spark):
     benchmark = [(1, item("a", 15)), (2, item("b", 20)), (3, item("c", 20))]
     docs = [(1, f"before {item('a', 15, 4)} after"), (2, item("b", 20, 4, 17)), (3, " ".join(item("c", 20).split()[:12]))]
     found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
-    assert {tuple(r) for r in found} == {(1, 1, 1, 15, 14, 15), (2, 2, 0, 20, 18, 20)}
+    assert {tuple(r) for r in found} == {(1, 1, 1, 15, 14, 15, 17), (2, 2, 0, 20, 18, 20, 20)}
 
 
 def test_items_in_scripts_without_spaces_and_of_few_words(spark):
