@@ -29,10 +29,15 @@ def reducer(name_or_fn) -> Callable[[Column], Column]:
         raise ValueError(f"unknown reducer {name_or_fn!r}; expected one of {sorted(REDUCERS)}")
 
 
-def distinct_days(day: str = "day"):
-    """Number of distinct days of a month among the rows of a group; each day sets one bit, of which
-    the 31st stays below the sign."""
-    return F.bit_count(F.expr(f"bit_or(shiftleft(1, {day} - 1))"))
+def day_bits(day: str = "day") -> Column:
+    """The days of a month among the rows of a group; each day sets one bit, of which the 31st stays
+    below the sign."""
+    return F.bit_or(F.expr(f"shiftleft(1, {day} - 1)"))
+
+
+def distinct_days(day: str = "day") -> Column:
+    """Number of distinct days of a month among the rows of a group."""
+    return F.bit_count(day_bits(day))
 
 
 def cell_monthly(

@@ -19,11 +19,11 @@ from gridseries.functions.names import daily_variable
 from gridseries.operators.joins import join_null_safe
 from gridseries.operators.spatial import load_grids
 from gridseries.operators.store import SeriesStore
-from gridseries.operators.temporal import cell_monthly, distinct_days
+from gridseries.operators.temporal import cell_monthly, day_bits
 from gridseries.operators.zonal import zonal_reduce, zonal_weighted_mean
 from gridseries.plans.regions import membership_for, weights_for, zone_names, zoned_regions
 from gridseries.session import cut_lineage, read_table, run_dir, stash
-from gridseries.sources.tiles import daily_cells
+from gridseries.sources.tiles import BLOCK_MONTH, daily_cells, gather_cells
 
 
 def _layer_dates(daily_tiles: DataFrame) -> DataFrame:
@@ -258,13 +258,21 @@ def daily_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per variable and cell: days carried, days missing, and whether it is always missing."""
+    """Per variable and cell: days carried, days missing, and whether it is always missing.
+
+    The days of a month become bits in the task that holds its tiles; only these are sent on by cell.
+    """
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
     cells = daily_cells(tiles)
     missing = F.when(F.col("value").isNull(), F.dayofmonth("date"))
-    months = cells.withColumns({"day": F.dayofmonth("date"), "missing": missing}).groupBy(
-        "variable", "cx", "cy", F.trunc("date", "month").alias("month")
-    ).agg(distinct_days().alias("days"), F.coalesce(distinct_days("missing"), F.lit(0)).alias("missing_days"))
+    parts = cells.withColumns({"day": F.dayofmonth("date"), "missing": missing}).groupBy(
+        *BLOCK_MONTH, "cx", "cy"
+    ).agg(day_bits().alias("days"), day_bits("missing").alias("missing_days"))
+    cell = ["variable", "cx", "cy"]
+    months = gather_cells(parts, tiles, *cell).groupBy(*cell, "month").agg(
+        F.bit_count(F.bit_or("days")).alias("days"),
+        F.coalesce(F.bit_count(F.bit_or("missing_days")), F.lit(0)).alias("missing_days"),
+    )
     agg = months.groupBy("variable", "cx", "cy").agg(
         F.sum("days").alias("days"), F.sum("missing_days").alias("missing_days")
     )

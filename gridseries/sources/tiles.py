@@ -16,6 +16,8 @@ from gridseries.session import deal
 
 
 BLOCK = ["grid_id", "cx0", "cy0", "ncols", "nrows"]
+#: A month of one block of cells, whose days lie in one task (see ``gather_months``).
+BLOCK_MONTH = ["variable", "month", "grid_id", "cx0", "cy0"]
 #: Cells that one task unpacks, 32 MB of values.
 TASK_CELLS = 4_000_000
 
@@ -47,7 +49,7 @@ def explode_cells(tiles: DataFrame, keep: list[str]) -> DataFrame:
     A value equal to the tile's nodata sentinel, or NaN, becomes NULL, so a missing cell keeps
     its row: an absent row and a missing value mean different things downstream.
     """
-    block = [*keep, "grid_id", "cx0", "cy0", "ncols", "nodata"]
+    block = [*dict.fromkeys([*keep, "grid_id", "cx0", "cy0", "ncols", "nodata"])]
     if "inside" in tiles.columns:
         inside = F.transform("inside", lambda i: F.struct(i.alias("i"), F.get("cell_values", i).alias("raw")))
         cells = tiles.select(*block, F.inline(inside))
@@ -79,9 +81,15 @@ def daily_tile_layers(daily_tiles: DataFrame, nc_only: bool = True) -> DataFrame
 def gather_months(tiles: DataFrame, size: int) -> DataFrame:
     """Labelled daily tiles, ``size`` cells in all, without copies. The days of a month of one block of
     cells lie in one task, so that sums over them are small before they are sent on."""
-    place = ["variable", "month", "grid_id", "cx0", "cy0"]
-    dealt = deal(tiles.withColumn("month", F.trunc("date", "month")), size, TASK_CELLS, *place)
-    return dealt.dropDuplicates([*place, "tile_id"]).drop("month")
+    dealt = deal(tiles.withColumn("month", F.trunc("date", "month")), size, TASK_CELLS, *BLOCK_MONTH)
+    return dealt.dropDuplicates([*BLOCK_MONTH, "tile_id"])
+
+
+def gather_cells(parts: DataFrame, daily_tiles: DataFrame, *cell: str) -> DataFrame:
+    """Send what was found for each ``BLOCK_MONTH`` and cell of ``daily_tiles`` on by ``cell``, so that
+    overlapping blocks can be merged. The number of tasks grows with the tiles: these rows are so small
+    once compressed that Spark would leave most of them to a few tasks."""
+    return deal(parts, count_cells(daily_tiles), TASK_CELLS, *cell)
 
 
 def daily_cells(
@@ -91,6 +99,8 @@ def daily_cells(
 
     ``within`` (grid_id, cx, cy) names the cells that are wanted, ``months`` (variable, date) the
     months; other tiles are left out before their values are read.
+
+    Rows also carry the month and corner of their block: groups by ``BLOCK_MONTH`` and cell need no shuffle.
     """
     tiles = daily_tile_layers(daily_tiles, nc_only)
     if months is not None:
@@ -100,7 +110,7 @@ def daily_cells(
     if within is not None:
         tiles = crop_tiles(tiles, within, daily_tiles)
     tiles = gather_months(tiles, count_cells(daily_tiles))
-    return explode_cells(tiles, ["source_path", "layer", "variable", "date"])
+    return explode_cells(tiles, ["source_path", "layer", "variable", "date", "month", "cx0", "cy0"])
 
 
 def model_tile_layers(model_tiles: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def test_missing_days_are_counted_over_many_tasks(spark, monkeypatch, tmp_path):
     }
 
 
+def test_months_of_cells_are_dealt_to_many_tasks(spark, monkeypatch, tmp_path):
+    """The second block overlaps the first by a column; both carry the days 5 to 10 of January."""
+    monkeypatch.setattr(tiles, "TASK_CELLS", 20)
+    start = (dt.date(2015, 1, 1) - dt.date(1900, 1, 1)).days - 1
+    rows = [(100 * x + d, "/raw/pr_2015.nc", d, f"rain_day={start + d}", "g", x, 0, 2, 1, -1.0, [float(x), -1.0]) for x, days in ((0, range(1, 11)), (1, range(5, 41))) for d in days]
+    spark.createDataFrame(rows, TILES).write.parquet(str(tmp_path / "daily_tiles.parquet"))
+    got = history.missing_cell_report(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r["cx"], r["days"], r["missing_days"], r["always_missing"]) for r in got} == {(0, 10, 0, False), (1, 40, 10, False), (2, 36, 36, True)}
+    assert len(got) == 3 and len({r["task"] for r in got}) > 1
+
+
 def test_a_layer_is_reduced_in_one_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(projection, "TASK_CELLS", 4)
     model = "tile_id long, source_path string, layer int, layer_time string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
