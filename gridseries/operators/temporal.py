@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.dates import month_start
 from gridseries.functions.harmonize import GRIDDED_SUM_VARIABLES, satellite_is_mean
+from gridseries.sources.tiles import BLOCK_MONTH, gather_cells
 
 # Reducers a caller may name; each maps a value column to an aggregate.
 REDUCERS: dict[str, Callable[[Column], Column]] = {
@@ -44,6 +45,7 @@ def cell_monthly(
     cells: DataFrame,
     time_reducer=None,
     keys: tuple[str, ...] = ("variable", "grid_id", "cx", "cy"),
+    daily_tiles: DataFrame | None = None,
 ) -> DataFrame:
     """Daily cells -> one row per key and calendar month with any day present.
 
@@ -52,31 +54,36 @@ def cell_monthly(
     result. The month's value is NULL when any of its values is missing. With ``time_reducer=None`` fluxes
     (pr, pet, etr) are summed and other variables averaged; otherwise the named reducer applies
     to every variable. Map-side partial aggregation runs before the shuffle.
+
+    ``daily_tiles`` are the tiles that ``cells`` were taken from by ``daily_cells``. With them, months are
+    rolled up where their tiles lie and merged in tasks whose number grows with the tiles. A reducer given
+    as a function needs all values of a month at once, so it runs without that step.
     """
+    averages = time_reducer in (None, "mean")
+    fn = F.sum if averages else reducer(time_reducer)
     month = cells.withColumns({"day": F.dayofmonth("date"), "date": month_start("date")})
-    if time_reducer is None:
-        agg = month.groupBy(*keys, "date").agg(
-            distinct_days().alias("days"),
-            F.count("*").alias("values"),
-            F.count("value").alias("valid"),
-            F.sum("value").alias("total"),
-        )
-        rolled = F.when(
-            F.col("variable").isin(list(GRIDDED_SUM_VARIABLES)), F.col("total")
-        ).otherwise(F.col("total") / F.col("valid"))
-    else:
-        fn = reducer(time_reducer)
-        agg = month.groupBy(*keys, "date").agg(
-            distinct_days().alias("days"),
-            F.count("*").alias("values"),
-            F.count("value").alias("valid"),
-            fn(F.col("value")).alias("total"),
+    blocks = daily_tiles is not None and not callable(time_reducer)
+    agg = month.groupBy(*dict.fromkeys([*keys, "date", *(BLOCK_MONTH if blocks else [])])).agg(
+        day_bits().alias("days"),
+        F.count("*").alias("values"),
+        F.count("value").alias("valid"),
+        fn(F.col("value")).alias("total"),
+    )
+    if blocks:
+        agg = gather_cells(agg, daily_tiles, *keys).groupBy(*keys, "date").agg(
+            F.bit_or("days").alias("days"),
+            F.sum("values").alias("values"),
+            F.sum("valid").alias("valid"),
+            fn(F.col("total")).alias("total"),
         )
-        rolled = F.col("total")
+    rolled = F.col("total")
+    if averages:
+        summed = F.col("variable").isin(list(GRIDDED_SUM_VARIABLES)) if time_reducer is None else F.lit(False)
+        rolled = F.when(summed, rolled).otherwise(rolled / F.col("valid"))
     return agg.select(
         *keys,
         "date",
-        F.col("days").cast("int").alias("days"),
+        F.bit_count("days").cast("int").alias("days"),
         F.when(F.col("valid") == F.col("values"), rolled).alias("value"),
     )
 

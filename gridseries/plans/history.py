@@ -84,7 +84,7 @@ def gridded_history(
     regions = zoned_regions(region_shapes, "history")
     grids = _grids_of(daily_tiles.filter(F.col("source_path").endswith(".nc")), grid_specs)
     members = stash((weights_for if weighted else membership_for)(regions, zone_cols, grids), "members")
-    cells = cell_monthly(daily_cells(daily_tiles, within=members, months=months), time_reducer)
+    cells = cell_monthly(daily_cells(daily_tiles, within=members, months=months), time_reducer, daily_tiles=daily_tiles)
     if weighted:
         values = zonal_weighted_mean(cells, members, zone_cols, ["variable", "date"])
     else:
@@ -244,7 +244,7 @@ def daily_zonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily cells rolled up to calendar months per cell (sum for fluxes, else mean)."""
     (tiles,) = _tables(spark, tables_dir, "daily_tiles")
-    return cell_monthly(daily_cells(tiles)).select(
+    return cell_monthly(daily_cells(tiles), daily_tiles=tiles).select(
         "variable", "grid_id", "cx", "cy", "date", "days", "value"
     )
 

@@ -48,6 +48,19 @@ def test_months_of_cells_are_dealt_to_many_tasks(spark, monkeypatch, tmp_path):
     assert len(got) == 3 and len({r["task"] for r in got}) > 1
 
 
+def test_months_of_overlapping_blocks_merge_in_many_tasks(spark, monkeypatch):
+    """Both blocks hold the cell 1 from the 5th to the 10th; there and later, the first cell of the second block has a value."""
+    monkeypatch.setattr(tiles, "TASK_CELLS", 20)
+    start = (dt.date(2015, 1, 1) - dt.date(1900, 1, 1)).days - 1
+    rows = [(100 * x + d, "/raw/pr_2015.nc", d, f"rain_day={start + d}", "g", x, 0, 2, 1, -1.0, [float(d), 2.0 if x == 0 else -1.0]) for x, days in ((0, range(1, 11)), (1, range(5, 21))) for d in days]
+    daily = spark.createDataFrame(rows, TILES)
+    first, both = [*range(1, 11)], [2] * 10 + [*range(5, 21)]
+    for name, fn in {None: sum, "sum": sum, "mean": lambda v: sum(v) / len(v), "min": min, "max": max}.items():
+        got = cell_monthly(tiles.daily_cells(daily), name, daily_tiles=daily).withColumn("task", F.spark_partition_id()).collect()
+        assert {(r["cx"], r["days"], r["value"]) for r in got} == {(0, 10, fn(first)), (1, 20, fn(both)), (2, 16, None)}
+        assert len(got) == 3 and len({r["task"] for r in got}) > 1
+
+
 def test_a_layer_is_reduced_in_one_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(projection, "TASK_CELLS", 4)
     model = "tile_id long, source_path string, layer int, layer_time string, grid_id string, cx0 int, cy0 int, ncols int, nrows int, nodata double, cell_values array<double>"
